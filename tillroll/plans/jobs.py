@@ -271,8 +271,8 @@ def rerun_weeks(spark, tables_dir, since: str = DEFAULT_SINCE):
 def _report_job(spark, lines: DataFrame, target: str, input_path: str, out_dir: str | None = None):
     built = rpt.build_weekly_report(lines, target, DEFAULT_GENERATED_AT, input_path)
     out_dir = out_dir or run_dir(spark, "weekly_report")
-    stored = built.report.checkpoint(eager=True)
-    built.report = stored
+    # The report is a small aggregate read by five writes and the caller.
+    built.report = built.report.cache()
     tables.write_week_tables(built.tables(), out_dir, built.week.week_label)
     return built, out_dir
 
@@ -301,7 +301,7 @@ def weekly_report_backfill(spark, tables_dir):
     raw = quality.quality_report(lines)
     findings = spark.createDataFrame(raw.collect(), raw.schema)
     quality.quality_gate(findings)
-    report = rpt.report_grains(lines).checkpoint(eager=True)
+    report = rpt.report_grains(lines).cache()
     labels = [r["week_label"] for r in report.where(F.col("grain") == "summary").select("week_label").collect()]
     stamp = F.explode(F.array(*[F.lit(w) for w in labels])).alias("week_label")
     manifest = (
