@@ -1,0 +1,46 @@
+-- Quality findings over every line, in rule order, or one INFO ok row when nothing fires.
+-- The note and action texts are free wording and are left out here.
+WITH c AS (
+    SELECT COUNT(*) AS n_rows,
+        COUNT(*) FILTER (WHERE datetime IS NULL) AS n_datetime,
+        COUNT(*) FILTER (WHERE store IS NULL) AS n_store,
+        COUNT(*) FILTER (WHERE department IS NULL) AS n_department,
+        COUNT(*) FILTER (WHERE category IS NULL) AS n_category,
+        COUNT(*) FILTER (WHERE qty IS NULL) AS n_qty,
+        COUNT(*) FILTER (WHERE sales_yen IS NULL) AS n_sales,
+        COUNT(*) FILTER (WHERE cost_yen IS NULL) AS n_cost,
+        COUNT(*) FILTER (WHERE qty < 0) AS neg_qty,
+        COUNT(*) FILTER (WHERE sales_yen < 0) AS neg_sales,
+        COUNT(*) FILTER (WHERE cost_yen < 0) AS neg_cost,
+        COUNT(*) FILTER (WHERE discount_yen < 0) AS neg_discount,
+        COUNT(*) FILTER (WHERE cost_yen > sales_yen) AS cost_gt_sales
+    FROM pos_lines
+),
+d AS (
+    SELECT COALESCE(SUM(n) FILTER (WHERE n > 1), 0) AS dups
+    FROM (SELECT COUNT(*) AS n FROM pos_lines GROUP BY transaction_id, datetime, product_code)
+),
+f AS (
+    SELECT CASE WHEN n_datetime = n_rows THEN 'ERROR' ELSE 'WARN' END AS severity,
+        'datetime_parse_failed' AS "check", n_datetime AS count, 1 AS rule FROM c
+    UNION ALL SELECT 'WARN', 'missing_datetime', n_datetime, 2 FROM c
+    UNION ALL SELECT 'WARN', 'missing_store', n_store, 3 FROM c
+    UNION ALL SELECT 'WARN', 'missing_department', n_department, 4 FROM c
+    UNION ALL SELECT 'WARN', 'missing_category', n_category, 5 FROM c
+    UNION ALL SELECT 'WARN', 'missing_qty', n_qty, 6 FROM c
+    UNION ALL SELECT 'WARN', 'missing_sales_yen', n_sales, 7 FROM c
+    UNION ALL SELECT 'WARN', 'missing_cost_yen', n_cost, 8 FROM c
+    UNION ALL SELECT 'WARN', 'negative_qty', neg_qty, 9 FROM c
+    UNION ALL SELECT 'WARN', 'negative_sales_yen', neg_sales, 10 FROM c
+    UNION ALL SELECT 'WARN', 'negative_cost_yen', neg_cost, 11 FROM c
+    UNION ALL SELECT 'WARN', 'negative_discount_yen', neg_discount, 12 FROM c
+    UNION ALL SELECT 'WARN', 'cost_gt_sales', cost_gt_sales, 13 FROM c
+    UNION ALL SELECT 'INFO', 'possible_duplicates', dups, 14 FROM d
+),
+fired AS (SELECT * FROM f WHERE count > 0)
+SELECT severity, "check", CAST(count AS BIGINT) AS count,
+    CAST(ROW_NUMBER() OVER (ORDER BY rule) AS INTEGER) AS position
+FROM fired
+UNION ALL
+SELECT 'INFO', 'ok', CAST(0 AS BIGINT), 1
+WHERE NOT EXISTS (SELECT 1 FROM fired)
