@@ -77,14 +77,12 @@ def duplicate_line_count(lines: DataFrame) -> DataFrame | None:
     """
     if "transaction_id" not in lines.columns:
         return None
-    key = [c for c in ("transaction_id", "datetime", "product_code") if c in lines.columns]
-    per_key = lines.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("_dups"))
+    per_key = lines.groupBy(*duplicate_key(lines.columns)).agg(F.count(F.lit(1)).alias("n"))
+    return duplicates_from_key_counts(per_key)
 
 
-def _rule_counts(lines: DataFrame, datetime_rule: bool, missing_cols: list[str]) -> DataFrame:
-    """One row holding every count the rules need; two scans at most."""
-    cols = lines.columns
+def rule_count_columns(cols: list[str], datetime_rule: bool, missing_cols: list[str]) -> list[Column]:
+    """Aggregates behind rules 2 to 5, all summable: a total, row by row, adds up."""
     exprs = [F.count(F.lit(1)).alias("_rows")]
     if datetime_rule:
         exprs.append(_count_if(F.col("datetime").isNull()).alias("_dt_null"))
@@ -94,6 +92,22 @@ def _rule_counts(lines: DataFrame, datetime_rule: bool, missing_cols: list[str])
         if c in cols:
             exprs.append(_count_if(F.col(c) < 0).alias(f"_negative_{c}"))
     exprs.append(_count_if(F.col("cost_yen") > F.col("sales_yen")).alias("_cost_gt_sales"))
+    return exprs
+
+
+def duplicate_key(cols: list[str]) -> list[str]:
+    return [c for c in ("transaction_id", "datetime", "product_code") if c in cols]
+
+
+def duplicates_from_key_counts(per_key: DataFrame, count_col: str = "n") -> DataFrame:
+    """One row `_dups` from per-key line counts: the lines of every repeated key."""
+    n = F.col(count_col)
+    return per_key.agg(F.coalesce(F.sum(F.when(n > 1, n)), F.lit(0)).cast("bigint").alias("_dups"))
+
+
+def _rule_counts(lines: DataFrame, datetime_rule: bool, missing_cols: list[str]) -> DataFrame:
+    """One row holding every count the rules need; two scans at most."""
+    exprs = rule_count_columns(lines.columns, datetime_rule, missing_cols)
     base = lines.agg(*exprs, F.lit(0).cast("bigint").alias("_dups"))
     dups = duplicate_line_count(lines)
     if dups is None:
@@ -104,7 +118,7 @@ def _rule_counts(lines: DataFrame, datetime_rule: bool, missing_cols: list[str])
     return merged.agg(*[F.sum(c).alias(c) for c in base.columns])
 
 
-def _findings_from_counts(counts: DataFrame, lines_columns: list[str], datetime_rule: bool,
+def findings_from_counts(counts: DataFrame, lines_columns: list[str], datetime_rule: bool,
                           missing_cols: list[str], has_dups_rule: bool) -> DataFrame:
     items = []
     if datetime_rule:
@@ -130,7 +144,7 @@ def _findings_from_counts(counts: DataFrame, lines_columns: list[str], datetime_
     )
 
 
-def _schema_error(spark: SparkSession, missing: list[str]) -> DataFrame:
+def schema_error(spark: SparkSession, missing: list[str]) -> DataFrame:
     note, action = _NOTES["missing_required_columns"]
     return spark.createDataFrame(
         [("ERROR", "missing_required_columns", len(missing), note.format(cols=", ".join(missing)), action, 1)],
@@ -142,9 +156,9 @@ def quality_report(lines: DataFrame, required: list[str] = REQUIRED_COLUMNS) ->
     """All findings over the whole input, in rule order, with a 1-based position."""
     missing = missing_required(lines.columns, required)
     if missing:
-        return _schema_error(lines.sparkSession, missing)
+        return schema_error(lines.sparkSession, missing)
     counts = _rule_counts(lines, True, list(required))
-    return _findings_from_counts(counts, lines.columns, True, list(required), "transaction_id" in lines.columns)
+    return findings_from_counts(counts, lines.columns, True, list(required), "transaction_id" in lines.columns)
 
 
 def quality_report_week(week_lines: DataFrame, week_label: str) -> DataFrame:
@@ -152,10 +166,10 @@ def quality_report_week(week_lines: DataFrame, week_label: str) -> DataFrame:
     required = [c for c in REQUIRED_COLUMNS if c != "datetime"]
     missing = missing_required(week_lines.columns, REQUIRED_COLUMNS)
     if missing:
-        out = _schema_error(week_lines.sparkSession, missing)
+        out = schema_error(week_lines.sparkSession, missing)
     else:
         counts = _rule_counts(week_lines, False, required)
-        out = _findings_from_counts(counts, week_lines.columns, False, required, "transaction_id" in week_lines.columns)
+        out = findings_from_counts(counts, week_lines.columns, False, required, "transaction_id" in week_lines.columns)
     return out.select(F.lit(week_label).alias("week_label"), *out.columns)
 
 
@@ -172,7 +186,7 @@ def single_rule(findings: DataFrame, checks: list[str] | None = None, prefix: st
 def check_required_columns(lines: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> DataFrame:
     missing = missing_required(lines.columns, required)
     if missing:
-        return _schema_error(lines.sparkSession, missing).drop("position")
+        return schema_error(lines.sparkSession, missing).drop("position")
     return lines.sparkSession.createDataFrame([], FINDINGS_SCHEMA).drop("position")
 
 

@@ -1,0 +1,90 @@
+"""Upserting changed keys into a partitioned Parquet table.
+
+A stateful aggregation in update mode emits, per micro-batch, the current
+totals of every key the batch changed.  `upsert_partitions` merges those rows
+into a table partitioned by week or day: it reads only the partitions the
+batch touched, replaces the changed keys, and overwrites just those
+partitions.  The rows carry totals, not increments, so replaying a batch after
+a failure writes the same values again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from tillroll.session import shared_dir
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def read_partitioned(spark: SparkSession, path: str, partition_col: str, partition_type: str) -> DataFrame:
+    """A partitioned table with its partition column in its declared type."""
+    df = spark.read.option("basePath", path).parquet(path)
+    return df.withColumn(partition_col, F.col(partition_col).cast(partition_type))
+
+
+def _partition_filter(col: str, values: list) -> F.Column:
+    present = [v for v in values if v is not None]
+    cond = F.col(col).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(col).isNull()
+    return cond
+
+
+def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str,
+                      refresh: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Merges `updates` (one row per key) into the table at `path`.
+
+    `refresh`, when given, is applied to the whole merged content of each
+    touched partition before it is written, e.g. to re-rank a week.  Key
+    matching is null-safe, so a null key part is a key like any other.
+    """
+    spark = updates.sparkSession
+    keys = list(keys)
+    updates = updates.persist()
+    try:
+        # The touched partitions are weeks or days: a short list.
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        if not touched:
+            return
+        part_type = updates.schema[partition_col].dataType.simpleString()
+        if table_exists(spark, path):
+            stored = read_partitioned(spark, path, partition_col, part_type).where(
+                _partition_filter(partition_col, touched)
+            )
+            stored = stored.select(*[c for c in updates.columns if c in stored.columns])
+            changed = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+            cond = [stored[k].eqNullSafe(changed[f"_u_{k}"]) for k in keys]
+            kept = stored.join(changed, cond, "left_anti")
+            merged = kept.unionByName(updates)
+        else:
+            merged = updates
+        if refresh is not None:
+            merged = refresh(merged)
+        # The merge reads the partitions it is about to replace, so it is stored first.
+        shared_dir(spark)
+        merged = merged.checkpoint(eager=True)
+        (
+            merged.repartition(partition_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
+    finally:
+        updates.unpersist()
+
+
+def overwrite_table(rows: DataFrame, path: str) -> None:
+    """Replaces a one-row table of running totals with the latest totals."""
+    rows.coalesce(1).write.mode("overwrite").parquet(path)
