@@ -164,3 +164,24 @@ def check_master_match(lines: DataFrame, products: DataFrame, stores: DataFrame)
                  F.coalesce(F.col("s"), F.lit(0)).cast("bigint").alias("count")),
     )
     return counts.select(F.inline(rows))
+
+
+def store_name_drift(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """Store names on lines that are not in the master, with the master name they fold to.
+
+    Lines are first reduced to one row per distinct store name, so the joins
+    run over a few hundred names, not over the lines.  A name that matches a
+    master name only after trimming and case folding gets that name as
+    `master_store`; one that matches nothing gets null.  A master whose names
+    collide once folded is rejected, since the fold would be ambiguous.
+    """
+    folded = F.lower(F.trim(F.col("store")))
+    master = stores.select(F.col("store").alias("_master"), F.lower(F.trim(F.col("store"))).alias("_folded"))
+    assert_unique(master, ["_folded"], "store master (trimmed, case-folded)")
+    names = lines.where(F.col("store").isNotNull()).groupBy("store").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("sales_yen"), F.lit(0)).cast("double").alias("sales_yen")
+    )
+    exact = master.select(F.col("_master").alias("store"))
+    unknown = names.join(checked_broadcast(exact), "store", "left_anti")
+    matched = unknown.join(checked_broadcast(master), folded == F.col("_folded"), "left")
+    return matched.select("store", F.col("_master").alias("master_store"), F.col("lines").cast("bigint"), "sales_yen")

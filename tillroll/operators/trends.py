@@ -102,3 +102,31 @@ def rerun_weeks(lines: DataFrame, since: str) -> DataFrame:
         F.coalesce(F.sum("sales_yen"), F.lit(0)).cast("double").alias("late_sales_yen"),
         F.min("loaded_at").alias("first_loaded_at"),
     )
+
+
+def late_line_share(lines: DataFrame) -> DataFrame:
+    """Per ISO week: lines and sales that arrived after the week closed, and their share.
+
+    A line is late when it was loaded at or after the Monday 00:00 that ends
+    its week.  Shares are of line counts and of summed sales; the latest load
+    time shows how long the week kept changing.
+    """
+    week_end = F.date_add(week_start(F.col("datetime")), 7).cast("timestamp_ntz")
+    late = F.col("loaded_at") >= week_end
+    agg = lines.where(F.col("week_label").isNotNull()).groupBy("week_label").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(late, 1).otherwise(0)).alias("late_lines"),
+        F.coalesce(F.sum("sales_yen"), F.lit(0)).alias("_sales"),
+        F.coalesce(F.sum(F.when(late, F.col("sales_yen"))), F.lit(0)).alias("_late_sales"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+    return agg.select(
+        "week_label",
+        F.col("lines").cast("bigint"),
+        F.col("late_lines").cast("bigint"),
+        (F.col("late_lines") / F.col("lines")).alias("late_line_share"),
+        F.col("_sales").cast("double").alias("sales_yen"),
+        F.col("_late_sales").cast("double").alias("late_sales_yen"),
+        margin("_late_sales", "_sales").alias("late_sales_share"),
+        "last_loaded_at",
+    )

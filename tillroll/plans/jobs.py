@@ -370,3 +370,13 @@ def rerun_changed_weeks(spark, tables_dir, since: str = DEFAULT_SINCE):
 
     out_dir = run_dir(spark, "store_tables")
     return rerun(spark, pos_lines(spark, tables_dir), out_dir, since)
+
+
+# ---- data checks of the weekly workflow ----------------------------------------
+
+def store_name_drift(spark, tables_dir):
+    return enrich.store_name_drift(read_table(spark, tables_dir, "pos_lines"), read_table(spark, tables_dir, "store_master"))
+
+
+def late_line_share(spark, tables_dir):
+    return trends.late_line_share(pos_lines(spark, tables_dir))
