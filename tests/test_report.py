@@ -56,3 +56,14 @@ def test_weekly_report_writes_six_tables_of_the_week(spark):
     counts = {r.table_name: r.rows for r in jobs.write_report_tables(spark, SF001).collect()}
     assert set(counts) == set(rpt.TABLE_NAMES)
     assert counts["00_readme"] == 5 and counts["01_summary"] == 1
+
+
+def test_grain_tables_are_ordered_for_reading(spark):
+    report = rpt.report_grains(jobs.pos_lines(spark, SF001))
+    stores = [(r.week_label, -r.sales_yen, r.store) for r in rpt.grain_table(report, "store").collect()]
+    assert stores == sorted(stores)
+    cats = [(r.week_label, -r.sales_yen, r.department, r.category)
+            for r in rpt.grain_table(report, "dept_category").collect()]
+    assert cats == sorted(cats)
+    days = [(r.week_label, r.date) for r in rpt.grain_table(report, "day").collect()]
+    assert days == sorted(days)
