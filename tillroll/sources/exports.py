@@ -159,7 +159,8 @@ def type_pos_lines(mapped: DataFrame, keep: tuple[str, ...] = ("file_name", "she
         else:
             e = c.cast(typ)
         exprs.append(e.alias(name))
-    return mapped.select(*exprs, *[c for c in keep if c in mapped.columns])
+    kept = [F.col(c).cast("int").alias(c) if c == "sheet_row" else F.col(c) for c in keep if c in mapped.columns]
+    return mapped.select(*exprs, *kept)
 
 
 def read_pos(exports: DataFrame, column_map: DataFrame, source_system: str = DEFAULT_SOURCE_SYSTEM) -> DataFrame:
@@ -167,6 +168,32 @@ def read_pos(exports: DataFrame, column_map: DataFrame, source_system: str = DEF
     return type_pos_lines(map_columns(exports, column_mapping(column_map, source_system)))
 
 
+def read_export_files(spark, path: str, fmt: str = "csv", encoding: str = "UTF-8") -> DataFrame:
+    """Register export files as text columns under their own headers, with `file_name`.
+
+    CSV is read with its header row and no type inference, so every cell stays
+    text until `type_pos_lines` parses it.  `encoding` names the file's
+    charset; charsets outside Spark's default list, such as Shift_JIS, need the
+    session setting `spark.sql.legacy.javaCharsets=true`.  Parquet exports are
+    read as they are.
+    """
+    if fmt == "csv":
+        df = spark.read.option("header", "true").option("inferSchema", "false").option("encoding", encoding).csv(path)
+    elif fmt == "parquet":
+        df = spark.read.parquet(path)
+    else:
+        raise ValueError(f"unsupported export format {fmt!r}; use 'csv' or 'parquet'")
+    if "file_name" not in df.columns:
+        df = df.withColumn("file_name", F.col("_metadata.file_name"))
+    return df
+
+
+def read_pos_files(spark, path: str, column_map: DataFrame, source_system: str = DEFAULT_SOURCE_SYSTEM,
+                   fmt: str = "csv", encoding: str = "UTF-8") -> DataFrame:
+    """Register export files (CSV or Parquet) to typed canonical POS lines."""
+    return read_pos(read_export_files(spark, path, fmt, encoding), column_map, source_system)
+
+
 def parse_datetime(exports: DataFrame, text_col: str = "sold_at") -> DataFrame:
     """Each export row with its sale-time text and the parsed timestamp."""
     return exports.select("export_row_id", text_col, parse_sale_time(text_col).alias("datetime"))
