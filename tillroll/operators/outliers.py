@@ -1,11 +1,10 @@
 """Line sales outliers per department and category, by the interquartile rule.
 
-Quartiles are one aggregate per category.  The exact form uses `percentile`,
-which keeps a count per distinct value (prices repeat, so that map stays
-small) and merges partial maps across tasks; the approximate form uses
-`percentile_approx`, a bounded-memory sketch for very large histories.  The
-bounds, one row per category, are then broadcast back to the lines to count
-the values outside them.
+The exact form first reduces the lines to a count per (category, sales
+value), then takes frequency-weighted percentiles of that distribution and
+counts the values outside the fences from it.  The approximate form uses
+`percentile_approx`, a bounded-memory sketch, with the fences broadcast back
+to the lines.  Fences are one row per category.
 """
 
 from __future__ import annotations
@@ -34,12 +33,27 @@ def _count_outside(values: DataFrame, bounds: DataFrame, lo: str, hi: str) -> Da
     return joined.groupBy(*KEYS).agg(F.sum(F.when(outside, 1).otherwise(0)).cast("bigint").alias("outliers"))
 
 
+def value_counts(lines: DataFrame) -> DataFrame:
+    """Lines per (department, category, sales value): the distribution the quartiles need.
+
+    Grouping by the value as well spreads a hot category over many reducers,
+    and the result is bounded by the distinct amounts per category, not by the
+    number of lines.
+    """
+    return _values(lines).groupBy(*KEYS, "v").agg(F.count(F.lit(1)).alias("n"))
+
+
 def check_outliers(lines: DataFrame) -> DataFrame:
-    """Exact quartiles with linear interpolation between order statistics."""
-    values = _values(lines)
-    q = values.groupBy(*KEYS).agg(
-        F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
-        F.count(F.lit(1)).alias("lines"),
+    """Exact quartiles with linear interpolation between order statistics.
+
+    `percentile` with a frequency column weighs each distinct value by its
+    line count, which gives exactly the quartiles of the lines.  Outliers are
+    counted from the same distribution, so the lines are scanned once.
+    """
+    dist = value_counts(lines)
+    q = dist.groupBy(*KEYS).agg(
+        F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.75)), F.col("n")).alias("_q"),
+        F.sum("n").alias("lines"),
     )
     bounds = q.select(
         *KEYS,
@@ -52,7 +66,11 @@ def check_outliers(lines: DataFrame) -> DataFrame:
             "upper": F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")),
         }
     )
-    counts = _count_outside(values, bounds.select(*KEYS, "lower", "upper"), "lower", "upper")
+    fences = materialized_broadcast(bounds.select(*KEYS, "lower", "upper"))
+    outside = (F.col("v") < F.col("lower")) | (F.col("v") > F.col("upper"))
+    counts = dist.join(fences, KEYS, "inner").groupBy(*KEYS).agg(
+        F.sum(F.when(outside, F.col("n")).otherwise(0)).cast("bigint").alias("outliers")
+    )
     return bounds.join(counts, KEYS, "left").select(
         *KEYS, "q1", "q3", "lower", "upper", F.col("lines").cast("bigint"),
         F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),

@@ -29,7 +29,7 @@ def store_table(lines: DataFrame) -> DataFrame:
 def write_store_weeks(table: DataFrame, out_dir: str) -> None:
     """Replaces the week partitions present in `table`, leaving the others alone."""
     (
-        table.repartition("week_label")
+        table.hint("rebalance", "week_label")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("week_label")

@@ -74,8 +74,9 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partit
         # The merge reads the partitions it is about to replace, so it is stored first.
         shared_dir(spark)
         merged = merged.checkpoint(eager=True)
+        # Rebalancing lets adaptive execution split a hot week or day over several writers.
         (
-            merged.repartition(partition_col)
+            merged.hint("rebalance", partition_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
