@@ -17,9 +17,9 @@ SHEET = f"""<?xml version="1.0" encoding="UTF-8"?>
 </sheetData></worksheet>"""
 STRINGS = f"""<?xml version="1.0" encoding="UTF-8"?>
 <sst xmlns="{MAIN}"><si><t>sold_at</t></si><si><t>shop_name</t></si><si><t>amount</t></si>
-<si><r><t>本店</t></r><r><t> East</t></r></si></sst>"""
+<si><r><t>本店</t></r><r><t> East</t></r><rPh sb="0" eb="2"><t>ホンテン</t></rPh></si></sst>"""
 WORKBOOK = f"""<?xml version="1.0" encoding="UTF-8"?>
-<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets><sheet name="S" sheetId="1" r:id="rId7"/></sheets></workbook>"""
+<workbook xmlns="{MAIN}" xmlns:r="{REL}"><workbookPr{{props}}/><sheets><sheet name="S" sheetId="1" r:id="rId7"/></sheets></workbook>"""
 RELS = """<?xml version="1.0" encoding="UTF-8"?>
 <Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">
 <Relationship Id="rId7" Type="worksheet" Target="worksheets/data.xml"/></Relationships>"""
@@ -28,9 +28,9 @@ COLUMN_MAP = [("register_export_v2", "datetime", "sold_at"), ("register_export_v
               ("register_export_v2", "sales_yen", "amount"), ("other", "qty", "units")]
 
 
-def _xlsx(path):
+def _xlsx(path, date1904=False):
     with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", WORKBOOK)
+        z.writestr("xl/workbook.xml", WORKBOOK.format(props=' date1904="1"' if date1904 else ""))
         z.writestr("xl/_rels/workbook.xml.rels", RELS)
         z.writestr("xl/sharedStrings.xml", STRINGS)
         z.writestr("xl/worksheets/data.xml", SHEET)
@@ -46,7 +46,7 @@ def test_sheet_rows_follow_relationships_and_shared_strings(tmp_path):
 def test_read_workbooks_types_cells_and_keeps_position(spark):
     folder = run_dir(spark, "test_workbooks")
     _xlsx(f"{folder}/store_a.xlsx")
-    _xlsx(f"{folder}/store_b.xlsx")
+    _xlsx(f"{folder}/store_b.xlsx", date1904=True)
     column_map = spark.createDataFrame(COLUMN_MAP, "source_system string, canonical string, actual string")
     got = read_workbooks(spark, folder, column_map).orderBy("file_name", "sheet_row").collect()
     assert [(r.file_name, r.sheet_row) for r in got] == [
@@ -54,3 +54,5 @@ def test_read_workbooks_types_cells_and_keeps_position(spark):
     first, second = got[0], got[1]
     assert (first.datetime.isoformat(), first.store, first.sales_yen) == ("2026-01-05T12:00:00", "本店 East", 1200)
     assert (second.datetime.isoformat(), second.store, second.sales_yen) == ("2026-01-05T09:00:00", None, None)
+    # The same serial in a 1904-based workbook is 1,462 days later.
+    assert got[2].datetime.isoformat() == "2030-01-06T12:00:00"

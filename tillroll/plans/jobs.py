@@ -322,7 +322,7 @@ def weekly_report_backfill(spark, tables_dir):
         "90_quality": findings.select(stamp, *findings.columns),
         "00_readme": manifest,
     }
-    tables.write_partitioned_tables(out, run_dir(spark, "weekly_report_backfill"))
+    tables.write_partitioned_tables(out, run_dir(spark, "weekly_report_backfill"), weeks=labels)
     return report
 
 

@@ -88,13 +88,14 @@ def map_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.toDF(*rename_columns(df.columns, mapping))
 
 
-def parse_sale_time(text: str | Column) -> Column:
+def parse_sale_time(text: str | Column, date1904: Column | None = None) -> Column:
     """Sale time from text, as TIMESTAMP_NTZ; anything unreadable is null.
 
     Accepted after trimming: `yyyy-MM-dd HH:mm:ss`; `yyyy/M/d H:mm` with
     optional leading zeros; or a spreadsheet serial, an unsigned decimal count
-    of days since 1899-12-30 00:00, rounded to the nearest second.  Impossible
-    dates give null through `try_make_timestamp_ntz`.
+    of days since 1899-12-30 00:00 (since 1904-01-01 where `date1904` is
+    true), rounded to the nearest second.  Impossible dates give null through
+    `try_make_timestamp_ntz`.
     """
     s = F.trim(F.col(text) if isinstance(text, str) else text)
 
@@ -113,6 +114,8 @@ def parse_sale_time(text: str | Column) -> Column:
     days = s.try_cast("decimal(30,12)")
     seconds = F.round(days * F.lit(86400), 0).cast("bigint")
     epoch = F.lit("1899-12-30 00:00:00").cast("timestamp_ntz")
+    if date1904 is not None:
+        epoch = F.when(date1904, F.lit("1904-01-01 00:00:00").cast("timestamp_ntz")).otherwise(epoch)
     serial_ts = F.timestamp_add("SECOND", seconds, epoch)
     return (
         F.when(s.rlike(iso), iso_ts)
@@ -139,11 +142,13 @@ def parse_flag(text: str | Column) -> Column:
     return F.when(c == "1", F.lit(1)).when(c == "0", F.lit(0)).cast("int")
 
 
-def type_pos_lines(mapped: DataFrame, keep: tuple[str, ...] = ("file_name", "sheet_row")) -> DataFrame:
+def type_pos_lines(mapped: DataFrame, keep: tuple[str, ...] = ("file_name", "sheet_row"),
+                   serial_1904: str | None = None) -> DataFrame:
     """Typed canonical POS lines from text columns that already carry canonical names.
 
     Columns the export lacks are left out, so optional-column handling later
-    branches on the schema exactly as for any other input.
+    branches on the schema exactly as for any other input.  `serial_1904`
+    names a boolean column telling which rows count serial times from 1904.
     """
     exprs = []
     for name, typ in CANONICAL_TYPES:
@@ -151,7 +156,7 @@ def type_pos_lines(mapped: DataFrame, keep: tuple[str, ...] = ("file_name", "she
             continue
         c = F.col(name)
         if name == "datetime":
-            e = parse_sale_time(c)
+            e = parse_sale_time(c, F.col(serial_1904) if serial_1904 else None)
         elif name in INTEGER_MEASURES:
             e = parse_integer(c)
         elif name == "is_holiday":

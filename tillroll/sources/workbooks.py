@@ -25,7 +25,7 @@ from xml.etree import ElementTree as ET
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from tillroll.sources.exports import DEFAULT_SOURCE_SYSTEM, column_mapping, map_columns, type_pos_lines
 
@@ -42,11 +42,24 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
+def _string_item(item: ET.Element) -> str:
+    """Text of a string item: its own `t` and its rich-text runs' `t`, never phonetic (`rPh`) readings."""
+    parts = [t.text or "" for t in item.findall(f"{_MAIN}t")]
+    parts += [t.text or "" for t in item.findall(f"{_MAIN}r/{_MAIN}t")]
+    return "".join(parts)
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{_MAIN}t")) for si in root.iter(f"{_MAIN}si")]
+    return [_string_item(si) for si in root.iter(f"{_MAIN}si")]
+
+
+def _uses_1904_dates(z: zipfile.ZipFile) -> bool:
+    """True when the workbook counts date serials from 1904-01-01 instead of 1899-12-30."""
+    props = ET.fromstring(z.read("xl/workbook.xml")).find(f"{_MAIN}workbookPr")
+    return props is not None and props.get("date1904", "").lower() in ("1", "true")
 
 
 def _first_sheet(z: zipfile.ZipFile) -> str:
@@ -64,7 +77,8 @@ def _first_sheet(z: zipfile.ZipFile) -> str:
 def _cell_text(cell: ET.Element, strings: list[str]) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter(f"{_MAIN}t"))
+        item = cell.find(f"{_MAIN}is")
+        return _string_item(item) if item is not None else None
     v = cell.find(f"{_MAIN}v")
     if v is None or v.text is None:
         return None
@@ -73,6 +87,11 @@ def _cell_text(cell: ET.Element, strings: list[str]) -> str | None:
     return v.text
 
 
+def workbook_uses_1904_dates(content: bytes) -> bool:
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        return _uses_1904_dates(z)
+
+
 def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     """(sheet row, {column index: text}) for each non-empty row of the first sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
@@ -109,12 +128,20 @@ def _workbook_batch(path: str, content: bytes, headers: list[str]) -> pa.RecordB
             columns[h].append(cells.get(position[h]) if h in position else None)
         rows.append(row_no)
     arrays = [pa.array(columns[h], pa.string()) for h in headers]
-    arrays += [pa.array([posixpath.basename(path)] * len(rows), pa.string()), pa.array(rows, pa.int32())]
-    return pa.RecordBatch.from_arrays(arrays, names=[*headers, "file_name", "sheet_row"])
+    arrays += [
+        pa.array([posixpath.basename(path)] * len(rows), pa.string()),
+        pa.array(rows, pa.int32()),
+        pa.array([workbook_uses_1904_dates(content)] * len(rows), pa.bool_()),
+    ]
+    return pa.RecordBatch.from_arrays(arrays, names=[*headers, "file_name", "sheet_row", "date1904"])
 
 
 def workbook_cells(spark: SparkSession, folder: str, headers: list[str]) -> DataFrame:
-    """Text cells under `headers` for every data row of every `.xlsx` in `folder`."""
+    """Text cells under `headers` for every data row of every `.xlsx` in `folder`.
+
+    Besides the cells, each row carries its workbook's `file_name`, its
+    `sheet_row` and `date1904`, the workbook's date system for serial times.
+    """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
@@ -124,7 +151,8 @@ def workbook_cells(spark: SparkSession, folder: str, headers: list[str]) -> Data
     )
     schema = StructType(
         [StructField(h, StringType()) for h in headers]
-        + [StructField("file_name", StringType()), StructField("sheet_row", IntegerType())]
+        + [StructField("file_name", StringType()), StructField("sheet_row", IntegerType()),
+           StructField("date1904", BooleanType())]
     )
 
     # The parser travels with the task, so executors need no copy of this package.
@@ -143,4 +171,4 @@ def read_workbooks(spark: SparkSession, folder: str, column_map: DataFrame,
     """Typed canonical POS lines of every workbook, with `file_name` and `sheet_row`."""
     mapping = column_mapping(column_map, source_system)
     cells = workbook_cells(spark, folder, sorted(mapping))
-    return type_pos_lines(map_columns(cells, mapping))
+    return type_pos_lines(map_columns(cells, mapping), serial_1904="date1904")
