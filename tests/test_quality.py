@@ -4,13 +4,13 @@ from tests.rows import frame, line
 from tillroll.operators import quality
 
 
-def _checks(df):
+def _found(df):
     return [(r.severity, r.check, r["count"]) for r in df.orderBy("position").collect()]
 
 
 def test_clean_lines_give_single_ok_row(spark):
     rows = [line(1, "2026-01-05 10:00:00", txn="T1"), line(2, "2026-01-05 10:00:00", txn="T2")]
-    assert _checks(quality.quality_report(frame(spark, rows))) == [("INFO", "ok", 0)]
+    assert _found(quality.quality_report(frame(spark, rows))) == [("INFO", "ok", 0)]
 
 
 def test_missing_required_columns_suppresses_every_other_rule(spark):
@@ -26,7 +26,7 @@ def test_rules_in_order_with_counts(spark):
         line(3, "2026-01-05 10:00:00", txn=None, product=None),
         line(4, "2026-01-05 10:00:00", txn=None, product=None),  # same null key as line 3
     ]
-    assert _checks(quality.quality_report(frame(spark, rows))) == [
+    assert _found(quality.quality_report(frame(spark, rows))) == [
         ("WARN", "datetime_parse_failed", 1),
         ("WARN", "missing_datetime", 1),
         ("WARN", "missing_store", 1),
@@ -40,7 +40,7 @@ def test_rules_in_order_with_counts(spark):
 
 def test_all_times_unreadable_is_an_error_and_the_gate_stops(spark):
     findings = quality.quality_report(frame(spark, [line(1, None), line(2, None, txn="T2")]))
-    assert _checks(findings)[0] == ("ERROR", "datetime_parse_failed", 2)
+    assert _found(findings)[0] == ("ERROR", "datetime_parse_failed", 2)
     with pytest.raises(quality.QualityGateError):
         quality.quality_gate(findings)
     assert quality.release_verdict(findings).first().verdict == "blocked"
@@ -49,5 +49,5 @@ def test_all_times_unreadable_is_an_error_and_the_gate_stops(spark):
 def test_missing_transaction_id_switches_duplicate_rule_off(spark):
     rows = [line(1, "2026-01-05 10:00:00"), line(2, "2026-01-05 10:00:00")]
     df = frame(spark, rows).drop("transaction_id", "discount_yen")
-    assert _checks(quality.quality_report(df)) == [("INFO", "ok", 0)]
+    assert _found(quality.quality_report(df)) == [("INFO", "ok", 0)]
     assert quality.release_verdict(quality.quality_report(df)).first().verdict == "release"
