@@ -20,6 +20,7 @@ from tillroll.functions.columns import KPI_COLUMNS, kpi_finals, kpi_partials, wi
 from tillroll.functions.sizing import checked_broadcast
 from tillroll.operators.enrich import assert_unique
 from tillroll.operators.kpis import rank_by_sales
+from tillroll.streaming.settings import state_partitions
 from tillroll.streaming.upsert import read_partitioned, upsert_partitions
 
 WEEKLY_SUMMARY_KEYS = ["week_label"]
@@ -45,11 +46,12 @@ def start_upsert_stream(rows: DataFrame, table_path: str, checkpoint: str, keys:
                         partition_col: str = "week_label", trigger: dict | None = None,
                         prepare: Callable[[DataFrame], DataFrame] | None = None,
                         refresh: Callable[[DataFrame], DataFrame] | None = None,
-                        name: str | None = None) -> StreamingQuery:
+                        name: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Starts `rows` (a streaming aggregate) in update mode, upserting each batch.
 
     `trigger` takes `DataStreamWriter.trigger` arguments, e.g.
     `{"availableNow": True}` for a catch-up run or `{"processingTime": "1 minute"}`.
+    `partitions` sets the number of state partitions of a new checkpoint.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changed = prepare(batch) if prepare is not None else batch
@@ -58,35 +60,41 @@ def start_upsert_stream(rows: DataFrame, table_path: str, checkpoint: str, keys:
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if name:
         writer = writer.queryName(name)
-    return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+    with state_partitions(rows.sparkSession, partitions):
+        return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
 
-def start_weekly_summary(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
+def start_weekly_summary(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                         partitions: int | None = None):
     return start_upsert_stream(running_kpis(lines, WEEKLY_SUMMARY_KEYS), table_path, checkpoint,
-                               WEEKLY_SUMMARY_KEYS, trigger=trigger)
+                               WEEKLY_SUMMARY_KEYS, trigger=trigger, partitions=partitions)
 
 
-def start_weekly_store_kpis(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
-    return start_upsert_stream(running_kpis(lines, STORE_KEYS), table_path, checkpoint, STORE_KEYS, trigger=trigger)
+def start_weekly_store_kpis(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                            partitions: int | None = None):
+    return start_upsert_stream(running_kpis(lines, STORE_KEYS), table_path, checkpoint, STORE_KEYS, trigger=trigger,
+                               partitions=partitions)
 
 
-def start_dept_category_kpis(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
+def start_dept_category_kpis(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                             partitions: int | None = None):
     return start_upsert_stream(running_kpis(lines, DEPT_CATEGORY_KEYS), table_path, checkpoint,
-                               DEPT_CATEGORY_KEYS, trigger=trigger)
+                               DEPT_CATEGORY_KEYS, trigger=trigger, partitions=partitions)
 
 
-def start_store_ranking(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
+def start_store_ranking(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                        partitions: int | None = None):
     """Weekly store totals whose week partitions are re-ranked whenever they change.
 
     A changed week is rewritten whole, so its ranks are recomputed over all
     of its stored stores, never over the changed ones alone.
     """
     return start_upsert_stream(running_kpis(lines, STORE_KEYS), table_path, checkpoint, STORE_KEYS,
-                               trigger=trigger, refresh=rank_by_sales)
+                               trigger=trigger, refresh=rank_by_sales, partitions=partitions)
 
 
 def start_daily_kpis(lines: DataFrame, calendar: DataFrame, table_path: str, checkpoint: str,
-                     trigger: dict | None = None):
+                     trigger: dict | None = None, partitions: int | None = None):
     """Daily KPIs with the calendar's holiday flag and name, upserted per changed day.
 
     The calendar is a static dimension: it is checked for repeated dates once,
@@ -108,7 +116,7 @@ def start_daily_kpis(lines: DataFrame, calendar: DataFrame, table_path: str, che
         )
 
     return start_upsert_stream(running_kpis(lines, DAILY_KEYS), table_path, checkpoint, ["date"],
-                               trigger=trigger, prepare=with_calendar)
+                               trigger=trigger, prepare=with_calendar, partitions=partitions)
 
 
 def read_kpi_table(spark: SparkSession, table_path: str, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:

@@ -24,23 +24,27 @@ from tillroll.operators.quality import (
     rule_count_columns,
     schema_error,
 )
+from tillroll.streaming.settings import state_partitions
 from tillroll.streaming.upsert import overwrite_table, read_partitioned, table_exists, upsert_partitions
 
 
-def start_rule_counts(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_rule_counts(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                      partitions: int | None = None) -> StreamingQuery:
     counts = lines.agg(*rule_count_columns(lines.columns, True, list(REQUIRED_COLUMNS)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         overwrite_table(batch, table_path)
 
-    return (
+    writer = (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch).trigger(**(trigger or {"processingTime": "1 minute"})).start()
+        .foreachBatch(write_batch).trigger(**(trigger or {"processingTime": "1 minute"}))
     )
+    with state_partitions(lines.sparkSession, partitions):
+        return writer.start()
 
 
-def start_duplicate_keys(lines: DataFrame, table_path: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery | None:
+def start_duplicate_keys(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                         partitions: int | None = None) -> StreamingQuery | None:
     """Running line count per duplicate key; None when lines carry no transaction id."""
     if "transaction_id" not in lines.columns:
         return None
@@ -51,19 +55,25 @@ def start_duplicate_keys(lines: DataFrame, table_path: str, checkpoint: str,
         dated = batch.withColumn("date", F.to_date("datetime"))
         upsert_partitions(dated, table_path, key, "date")
 
-    return (
+    writer = (
         per_key.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch).trigger(**(trigger or {"processingTime": "1 minute"})).start()
+        .foreachBatch(write_batch).trigger(**(trigger or {"processingTime": "1 minute"}))
     )
+    with state_partitions(lines.sparkSession, partitions):
+        return writer.start()
 
 
 def start_quality_streams(lines: DataFrame, counts_path: str, keys_path: str, checkpoint_root: str,
-                          trigger: dict | None = None) -> list[StreamingQuery]:
-    """Starts both streams; none when the lines lack a required column."""
+                          trigger: dict | None = None, key_partitions: int | None = None) -> list[StreamingQuery]:
+    """Starts both streams; none when the lines lack a required column.
+
+    The rule counts are one running row, kept in a single state partition;
+    `key_partitions` sets the state partitions of the duplicate-key counts.
+    """
     if missing_required(lines.columns):
         return []
-    queries = [start_rule_counts(lines, counts_path, f"{checkpoint_root}/rule_counts", trigger)]
-    dup = start_duplicate_keys(lines, keys_path, f"{checkpoint_root}/duplicate_keys", trigger)
+    queries = [start_rule_counts(lines, counts_path, f"{checkpoint_root}/rule_counts", trigger, partitions=1)]
+    dup = start_duplicate_keys(lines, keys_path, f"{checkpoint_root}/duplicate_keys", trigger, key_partitions)
     if dup is not None:
         queries.append(dup)
     return queries
