@@ -2,9 +2,11 @@
 
 The exact form first reduces the lines to a count per (category, sales
 value), then takes frequency-weighted percentiles of that distribution and
-counts the values outside the fences from it.  The approximate form uses
-`percentile_approx`, a bounded-memory sketch, with the fences broadcast back
-to the lines.  Fences are one row per category.
+counts the values outside the fences from it.  The approximate form builds
+mergeable KLL quantile sketches in two levels (per block of input tasks, then
+per category), so a hot category never funnels one sketch per input task
+into a single reducer; the fences are broadcast back to the lines.  Fences
+are one row per category.
 """
 
 from __future__ import annotations
@@ -16,8 +18,17 @@ from tillroll.functions.sizing import materialized_broadcast
 
 KEYS = ["department", "category"]
 
-# percentile_approx accuracy: relative rank error 1/accuracy, well inside 1%.
-APPROX_ACCURACY = 10_000
+# KLL sketch size: k = 2000 keeps the normalized rank error near 0.15% at
+# 99% confidence, well inside 1%, in about 50 KB per sketch.
+KLL_K = 2000
+
+# Rank error the approximate quartiles are held to: each lies within this
+# share of the group's lines (at least one line) of its target rank.
+RANK_ERROR_BOUND = 0.01
+
+# Input tasks whose partial sketches one first-level reducer merges.  The
+# second level then merges (input tasks / MERGE_FAN_IN) sketches per category.
+MERGE_FAN_IN = 64
 
 
 def _values(lines: DataFrame) -> DataFrame:
@@ -77,14 +88,29 @@ def check_outliers(lines: DataFrame) -> DataFrame:
     )
 
 
-def category_outliers_approx(lines: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Quartiles from a sketch; each is an actual value of its group."""
+def category_outliers_approx(lines: DataFrame, k: int = KLL_K, fan_in: int = MERGE_FAN_IN) -> DataFrame:
+    """Quartiles from KLL sketches; each is an actual value of its group.
+
+    Every input task sketches its rows per category; those partial sketches
+    are merged per (category, block of `fan_in` input tasks) and then per
+    category, a two-level tree instead of one reducer merging a sketch from
+    every input task.  Sketches keep every value while a group is small, so
+    small groups get exact order statistics.
+    """
     values = _values(lines)
-    q = values.groupBy(*KEYS).agg(
-        F.percentile_approx(F.col("v"), [0.25, 0.75], accuracy).alias("_q"),
-        F.count(F.lit(1)).alias("lines"),
+    block = F.floor(F.spark_partition_id() / F.lit(fan_in)).alias("_block")
+    partial = values.groupBy(*KEYS, block).agg(
+        F.kll_sketch_agg_double(F.col("v"), F.lit(k)).alias("_s"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    q = partial.groupBy(*KEYS).agg(
+        F.kll_merge_agg_double(F.col("_s")).alias("_s"),
+        F.sum("_n").alias("lines"),
+    )
+    quartiles = F.kll_sketch_get_quantile_double(F.col("_s"), F.array(F.lit(0.25), F.lit(0.75)))
+    bounds = q.select(*KEYS, "lines", quartiles.alias("_q")).select(
+        *KEYS, "lines", F.col("_q")[0].alias("q1_approx"), F.col("_q")[1].alias("q3_approx")
     )
-    bounds = q.select(*KEYS, "lines", F.col("_q")[0].alias("q1_approx"), F.col("_q")[1].alias("q3_approx"))
     iqr = F.col("q3_approx") - F.col("q1_approx")
     limits = bounds.select(
         *KEYS,
