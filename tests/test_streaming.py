@@ -56,3 +56,38 @@ def test_quality_stream_equals_batch_report(spark):
     everything = frame(spark, FIRST + LATE + FIRST[:1])
     got = sq.current_findings(spark, everything.columns, counts, keys)
     assert_same_rows(got.collect(), quality.quality_report(everything).collect())
+
+
+def _key_counts(spark, path):
+    from tillroll.streaming.upsert import read_partitioned
+
+    rows = read_partitioned(spark, path, "date", "date").collect()
+    return sorted(((r.transaction_id, str(r.date), r.n) for r in rows), key=str)
+
+
+def test_key_counts_add_up_and_a_replayed_batch_counts_nothing_twice(spark):
+    from datetime import date
+
+    from tillroll.streaming.upsert import add_into_partitions
+
+    schema = "transaction_id STRING, date DATE, n BIGINT"
+    path = f"{run_dir(spark, 'test_key_counts')}/keys"
+    first = spark.createDataFrame([("T1", date(2026, 1, 5), 2), (None, None, 1)], schema)
+    add_into_partitions(first, path, ["transaction_id"], "date", "n", 0)
+    add_into_partitions(first, path, ["transaction_id"], "date", "n", 0)  # the same batch again
+    assert _key_counts(spark, path) == sorted([("T1", "2026-01-05", 2), (None, "None", 1)], key=str)
+
+    second = spark.createDataFrame(
+        [("T1", date(2026, 1, 5), 1), ("T2", date(2026, 1, 6), 1), (None, None, 2)], schema
+    )
+    add_into_partitions(second, path, ["transaction_id"], "date", "n", 1)
+    expected = sorted([("T1", "2026-01-05", 3), ("T2", "2026-01-06", 1), (None, "None", 3)], key=str)
+    assert _key_counts(spark, path) == expected
+
+    # A replay that had reached only some days finishes the others and leaves the rest alone.
+    third = spark.createDataFrame([("T2", date(2026, 1, 6), 4), ("T3", date(2026, 1, 7), 1)], schema)
+    add_into_partitions(third.where("date = '2026-01-06'"), path, ["transaction_id"], "date", "n", 2)
+    add_into_partitions(third, path, ["transaction_id"], "date", "n", 2)
+    expected = sorted([("T1", "2026-01-05", 3), ("T2", "2026-01-06", 5), ("T3", "2026-01-07", 1),
+                       (None, "None", 3)], key=str)
+    assert _key_counts(spark, path) == expected

@@ -3,8 +3,10 @@
 Two streams share the source.  One keeps the summable rule counts (missing,
 negative and cost-over-sales counts, and the row total) as a single running
 row.  The other keeps a line count per duplicate key (transaction, time,
-product), upserted into a key table partitioned by sale date, since a repeated
-key always falls on one date.  The findings are read from both stored tables
+product) in a key table partitioned by sale date, since a repeated key always
+falls on one date.  Those keys are as many as the lines, so that stream holds
+no streaming state: each micro-batch adds its own key counts into the days it
+touched.  The findings are read from both stored tables
 by the same rule logic as the batch report, so the two cannot drift apart.
 """
 
@@ -25,7 +27,7 @@ from tillroll.operators.quality import (
     schema_error,
 )
 from tillroll.streaming.settings import state_partitions
-from tillroll.streaming.upsert import overwrite_table, read_partitioned, table_exists, upsert_partitions
+from tillroll.streaming.upsert import add_into_partitions, overwrite_table, read_partitioned, table_exists
 
 
 def start_rule_counts(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
@@ -43,37 +45,35 @@ def start_rule_counts(lines: DataFrame, table_path: str, checkpoint: str, trigge
         return writer.start()
 
 
-def start_duplicate_keys(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
-                         partitions: int | None = None) -> StreamingQuery | None:
+def start_duplicate_keys(lines: DataFrame, table_path: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery | None:
     """Running line count per duplicate key; None when lines carry no transaction id."""
     if "transaction_id" not in lines.columns:
         return None
     key = duplicate_key(lines.columns)
-    per_key = lines.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("date", F.to_date("datetime"))
-        upsert_partitions(dated, table_path, key, "date")
+        per_key = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+        dated = per_key.withColumn("date", F.to_date("datetime"))
+        add_into_partitions(dated, table_path, key, "date", "n", batch_id)
 
     writer = (
-        per_key.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        lines.select(*key).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch).trigger(**(trigger or {"processingTime": "1 minute"}))
     )
-    with state_partitions(lines.sparkSession, partitions):
-        return writer.start()
+    return writer.start()
 
 
 def start_quality_streams(lines: DataFrame, counts_path: str, keys_path: str, checkpoint_root: str,
-                          trigger: dict | None = None, key_partitions: int | None = None) -> list[StreamingQuery]:
+                          trigger: dict | None = None) -> list[StreamingQuery]:
     """Starts both streams; none when the lines lack a required column.
 
-    The rule counts are one running row, kept in a single state partition;
-    `key_partitions` sets the state partitions of the duplicate-key counts.
+    The rule counts are one running row, kept in a single state partition.
     """
     if missing_required(lines.columns):
         return []
     queries = [start_rule_counts(lines, counts_path, f"{checkpoint_root}/rule_counts", trigger, partitions=1)]
-    dup = start_duplicate_keys(lines, keys_path, f"{checkpoint_root}/duplicate_keys", trigger, key_partitions)
+    dup = start_duplicate_keys(lines, keys_path, f"{checkpoint_root}/duplicate_keys", trigger)
     if dup is not None:
         queries.append(dup)
     return queries

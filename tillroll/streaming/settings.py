@@ -3,8 +3,7 @@
 A stateful stream keeps its state in as many partitions as
 `spark.sql.shuffle.partitions` held when its checkpoint was created; later
 restarts keep that number.  The KPI streams hold one row per week and store,
-category or day, so a handful of partitions is enough, while the duplicate-key
-state of the quality stream grows with the lines and wants many.
+category or day, so a handful of partitions is enough.
 """
 
 from __future__ import annotations

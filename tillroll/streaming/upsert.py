@@ -6,6 +6,10 @@ into a table partitioned by week or day: it reads only the partitions the
 batch touched, replaces the changed keys, and overwrites just those
 partitions.  The rows carry totals, not increments, so replaying a batch after
 a failure writes the same values again.
+
+Where the keys are as many as the lines, `add_into_partitions` keeps no
+streaming state at all: it adds a batch's per-key counts into the touched
+partitions of the stored table, which is the running state itself.
 """
 
 from __future__ import annotations
@@ -86,6 +90,57 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partit
         updates.unpersist()
 
 
+BATCH_COL = "_batch"
+
+
+def add_into_partitions(increments: DataFrame, path: str, keys: Sequence[str], partition_col: str,
+                        count_col: str, batch_id: int) -> None:
+    """Adds micro-batch `batch_id`'s per-key counts into the table at `path`.
+
+    The stored table is the running state: each touched partition is read,
+    summed with the increments by key, and overwritten.  Every row of a
+    rewritten partition records the batch that wrote it, so a batch replayed
+    after a failure skips the partitions it already reached and counts
+    nothing twice.  Grouping treats null key parts as equal, like a key.
+    """
+    spark = increments.sparkSession
+    keys = list(keys)
+    columns = [*keys, partition_col, count_col]
+    increments = increments.select(*columns).persist()
+    try:
+        # The touched partitions are days: a short list.
+        touched = [r[0] for r in increments.select(partition_col).distinct().collect()]
+        if not touched:
+            return
+        part_type = increments.schema[partition_col].dataType.simpleString()
+        merged = increments
+        if table_exists(spark, path):
+            stored = read_partitioned(spark, path, partition_col, part_type).where(
+                _partition_filter(partition_col, touched)
+            )
+            done = [r[0] for r in stored.where(F.col(BATCH_COL) >= batch_id).select(partition_col).distinct().collect()]
+            if len(done) == len(touched):
+                return
+            if done:
+                pending = ~_partition_filter(partition_col, done)
+                stored, merged = stored.where(pending), increments.where(pending)
+            merged = merged.unionByName(stored.select(*columns))
+        merged = merged.groupBy(partition_col, *keys).agg(F.sum(count_col).cast("bigint").alias(count_col))
+        merged = merged.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+        # The merge reads the partitions it is about to replace, so it is stored first.
+        shared_dir(spark)
+        merged = merged.checkpoint(eager=True)
+        (
+            merged.hint("rebalance", partition_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
+    finally:
+        increments.unpersist()
+
+
 def overwrite_table(rows: DataFrame, path: str) -> None:
     """Replaces a one-row table of running totals with the latest totals."""
     rows.coalesce(1).write.mode("overwrite").parquet(path)
