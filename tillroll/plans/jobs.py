@@ -314,15 +314,13 @@ def weekly_report_backfill(spark, tables_dir):
             F.struct(F.lit("notes").alias("key"), F.lit("").alias("value")),
         )))
     )
-    out = {
-        "01_summary": rpt.grain_table(report, "summary"),
-        "02_store": rpt.grain_table(report, "store"),
-        "03_dept_category": rpt.grain_table(report, "dept_category"),
-        "04_trend_daily": rpt.grain_table(report, "day"),
-        "90_quality": findings.select(stamp, *findings.columns),
-        "00_readme": manifest,
-    }
-    tables.write_partitioned_tables(out, run_dir(spark, "weekly_report_backfill"), weeks=labels)
+    grains = {"01_summary": "summary", "02_store": "store", "03_dept_category": "dept_category", "04_trend_daily": "day"}
+    out = {name: rpt.grain_table(report, grain) for name, grain in grains.items()}
+    out["90_quality"] = findings.select(stamp, *findings.columns)
+    out["00_readme"] = manifest
+    order = {name: rpt.grain_order(grain) for name, grain in grains.items()}
+    order["90_quality"] = [F.col("position")]
+    tables.write_partitioned_tables(out, run_dir(spark, "weekly_report_backfill"), weeks=labels, order=order)
     return report
 
 
