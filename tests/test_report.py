@@ -1,12 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import SF001, assert_same_rows
+from tests.conftest import ODD, SF01, SF001, assert_same_rows
 from tests.rows import frame, line
 from tillroll.functions.columns import with_time_fields
 from tillroll.operators import kpis, quality, weeks
 from tillroll.plans import jobs
 from tillroll.plans import report as rpt
+from tillroll.session import run_dir
+from tillroll.sources import tables
 
 
 def test_resolve_week_falls_back_to_latest(spark):
@@ -67,3 +69,22 @@ def test_grain_tables_are_ordered_for_reading(spark):
     assert cats == sorted(cats)
     days = [(r.week_label, r.date) for r in rpt.grain_table(report, "day").collect()]
     assert days == sorted(days)
+
+
+def test_csv_report_holds_the_same_rows_as_the_parquet_report(spark):
+    for folder in (SF01, ODD):
+        as_csv = {r.table_name: (r.week_label, r.rows) for r in jobs.weekly_report_csv(spark, folder).collect()}
+        as_parquet = {r.table_name: (r.week_label, r.rows) for r in jobs.write_report_tables(spark, folder).collect()}
+        assert as_csv == as_parquet
+
+
+def test_csv_store_table_reads_back_with_its_header_and_values(spark):
+    built = rpt.build_weekly_report(jobs.pos_lines(spark, SF01), "", "2026-01-01T00:00:00", "pos_lines")
+    week, out_dir = built.week.week_label, run_dir(spark, "test_csv_report")
+    tables.write_week_tables(built.tables(), out_dir, week, fmt="csv")
+    expected = built.tables()["02_store"].drop("week_label")
+    folder = f"{out_dir}/02_store/week_label={week}"
+    header = spark.read.text(folder).first().value
+    assert header.split(",") == expected.columns
+    back = spark.read.schema(expected.schema).option("header", "true").csv(folder)
+    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in expected.collect()]

@@ -268,12 +268,13 @@ def rerun_weeks(spark, tables_dir, since: str = DEFAULT_SINCE):
 
 # ---- the weekly report --------------------------------------------------------
 
-def _report_job(spark, lines: DataFrame, target: str, input_path: str, out_dir: str | None = None):
+def _report_job(spark, lines: DataFrame, target: str, input_path: str, out_dir: str | None = None,
+                fmt: str = "parquet"):
     built = rpt.build_weekly_report(lines, target, DEFAULT_GENERATED_AT, input_path)
     out_dir = out_dir or run_dir(spark, "weekly_report")
     # The report is a small aggregate read by five writes and the caller.
     built.report = built.report.cache()
-    tables.write_week_tables(built.tables(), out_dir, built.week.week_label)
+    tables.write_week_tables(built.tables(), out_dir, built.week.week_label, fmt=fmt)
     return built, out_dir
 
 
@@ -330,6 +331,16 @@ def write_report_tables(spark, tables_dir):
     return tables.table_row_counts(spark, out_dir, rpt.TABLE_NAMES, built.week.week_label)
 
 
+def weekly_report_csv(spark, tables_dir):
+    """Writes the latest week's six tables as CSV with a header row, the form
+    spreadsheet users open, and counts the rows each holds when read back."""
+    built, out_dir = _report_job(spark, pos_lines(spark, tables_dir), "", f"{tables_dir}/pos_lines.parquet",
+                                 out_dir=run_dir(spark, "weekly_report_csv"), fmt="csv")
+    schemas = {name: df.drop("week_label").schema for name, df in built.tables().items()}
+    return tables.table_row_counts(spark, out_dir, rpt.TABLE_NAMES, built.week.week_label, fmt="csv",
+                                   schemas=schemas)
+
+
 def report_manifest(spark, tables_dir, generated_at: str = DEFAULT_GENERATED_AT, input_path: str = "pos_lines",
                     notes: str = ""):
     week_lines, week = _latest_week_lines(spark, tables_dir)
