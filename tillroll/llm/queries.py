@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontaminate, language, line_dedup, packing, simhash
+from tillroll.llm import (decontaminate, html_text, language, line_dedup, packing, quality_classifier, quality_rules,
+                          simhash, substrings, token_store)
 from tillroll.session import read_table
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
+STORE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def tokenizer_path(name: str) -> str:
@@ -54,3 +56,37 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without lines that nearly repeat an earlier line of the corpus."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(docs)
+
+
+def check_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repetition counts of every document, and whether it passes all quality rules."""
+    return quality_rules.quality(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "char_distance", "word_distance")
+
+
+def grade_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expected grade of every document: 0 toxic, 1 poor, 2 good.  Those likely to be good are kept."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    rating = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(
+        (F.col("quality") == 1) & (F.col("toxic") == 0), 2)
+    model = quality_classifier.learn_grades(docs, labels.select("doc_id", rating.alias("grade")), n_grades=3)
+    return quality_classifier.grade(docs.select("doc_id", "text"), model).drop("text")
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_text.extract_text(read_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def write_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the ids of all documents to a new token store and read every document back from it."""
+    manifest = token_store.new_store(read_table(spark, tables_dir, "documents"), tokenizer_path(STORE_VOCABULARY))
+    return token_store.read_token_store(manifest)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document an earlier one already has, and the checksum of the rest."""
+    found = substrings.without_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
