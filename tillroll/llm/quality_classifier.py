@@ -56,7 +56,7 @@ class GradeModel:
         weights, cuts = np.zeros(1 << HASH_BITS, np.float32), np.linspace(-1, 1, n_grades - 1)
         if not buckets:
             return cls(weights, cuts)
-        flat, owner = np.concatenate(buckets), np.repeat(np.arange(len(buckets)), [len(b) for b in buckets])
+        flat, owner = np.concatenate(buckets).astype(np.int64), np.repeat(np.arange(len(buckets)), [len(b) for b in buckets])
         names, place, uses = np.unique(flat, return_inverse=True, return_counts=True)
         common = np.flatnonzero(uses >= MIN_TRAINING_USES)
         number = np.full(len(names), -1)
