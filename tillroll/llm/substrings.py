@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,10 @@ from tillroll.llm.tables import small_side, stored
 
 MATCH_BYTES = 50
 ANCHOR_BYTES = 16
-# Texts are read in chunks of this size, and a bucket holds about as much text; memory is about 100 times that.
-CHUNK_BYTES = 3 << 20
-BUCKET_BYTES = 1 << 20
+# Texts are read in chunks of this size, and there is a bucket for each so many bytes of text.  A task needs about
+# 100 times as much memory.
+CHUNK_BYTES = 1 << 20
+BUCKET_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _PLACE_BITS = 24
 
@@ -184,10 +186,9 @@ def _deal(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     Of equal segments in a chunk only those of the least document go on, so a passage
     in countless documents reaches its bucket once per chunk.
     """
-    names = [x.split()[0] for x in _DEALT.split(", ")]
     types = {"long": pa.int64(), "binary": pa.binary()}
     schema = pa.schema([(x.split()[0], types[x.split()[1]]) for x in _DEALT.split(", ")])
-    pack = zstandard.ZstdCompressor(1).compress
+    pack = zstandard.ZstdCompressor(3).compress
     for chunk in _chunks(batches):
         data = np.frombuffer(b"".join(x[2] for x in chunk), np.uint8)
         ends = np.cumsum([len(x[2]) for x in chunk])
@@ -205,8 +206,8 @@ def _deal(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         later = later[text.same(start[later], start[first[later]], length[later])]
         spans = _joined(place[later], place[later] + length[later], doc[later])
         if spans.num_rows:
-            empty = {n: pa.nulls(spans.num_rows, schema.field(n).type) for n in names[:5]}
-            yield pa.record_batch([*empty.values(), *spans.columns], schema=schema)
+            empty = [pa.nulls(spans.num_rows, pa.binary())] * 4
+            yield pa.record_batch([pc.bit_wise_and(spans["doc_id"], (1 << 62) - 1), *empty, *spans.columns], schema=schema)
         sent = np.ones(len(start), bool)
         sent[later] = False
         bucket = (anchor % np.uint64(buckets)).astype(np.int64)
@@ -223,7 +224,11 @@ def _deal(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _settle(rows: pa.Table) -> pa.Table:
-    """The spans of a bucket's segments whose strings also start in an earlier document."""
+    """The spans of a bucket's segments whose strings also start in an earlier document, and those settled before."""
+    settled = rows.filter(pc.is_valid(rows["doc_id"])).select(["doc_id", "start", "end"])
+    rows = rows.filter(pc.is_null(rows["doc_id"]))
+    if not rows.num_rows:
+        return settled
     unpack = zstandard.ZstdDecompressor().decompress
     doc, place, length, data = (np.frombuffer(b"".join(unpack(x) for x in rows[name].to_pylist()), kind) for name, kind in (
         ("doc_ids", np.int64), ("starts", np.int64), ("lengths", np.uint8), ("bytes", np.uint8)))
@@ -232,7 +237,8 @@ def _settle(rows: pa.Table) -> pa.Table:
     starts = _ranges(np.cumsum(length) - length, counts)
     docs, places = np.repeat(doc, counts), _ranges(place, counts)
     found = earliest_holders(data, starts, docs) < docs
-    return pa.Table.from_batches([_joined(places[found], places[found] + MATCH_BYTES, docs[found])])
+    spans = _joined(places[found], places[found] + MATCH_BYTES, docs[found])
+    return pa.concat_tables([settled, pa.Table.from_batches([spans])])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -240,10 +246,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
-    dealt = stored(docs.mapInArrow(functools.partial(_deal, buckets), _DEALT), "segments")
-    settled = dealt.where("bucket is not null").select("bucket", "doc_ids", "starts", "lengths", "bytes").groupBy(
-        "bucket").applyInArrow(_settle, "doc_id long, start long, end long")
-    spans = settled.unionByName(dealt.where("bucket is null").select("doc_id", "start", "end"))
+    dealt = docs.mapInArrow(functools.partial(_deal, buckets), _DEALT)
+    spans = dealt.groupBy(F.pmod("bucket", F.lit(buckets)).alias("number")).applyInArrow(
+        _settle, "doc_id long, start long, end long")
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
