@@ -34,7 +34,7 @@ _BASE = 0x9E3779B97F4A7C15
 _PLACE_BITS = 24
 
 
-@functools.cache
+@functools.lru_cache(maxsize=1)
 def _powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse, modulo 2^64."""
     return tuple(np.cumprod(np.r_[np.uint64(1), np.full((1 << bits) - 1, x, np.uint64)])
@@ -50,7 +50,7 @@ class Suffixes:
     """Bytes with prefix hashes, to compare the strings that start anywhere in them."""
 
     def __init__(self, data: np.ndarray, base: int = _BASE):
-        powers, self.inverse = _powers(base, max(16, int(len(data)).bit_length()))
+        powers, self.inverse = _powers(base, max(22, int(len(data)).bit_length()))
         self.data = np.r_[data, np.zeros(MATCH_BYTES + 8, np.uint8)]
         self.prefix = np.r_[np.uint64(0), np.cumsum((data + np.uint64(1)) * powers[:len(data)])]
 
