@@ -85,6 +85,7 @@ class ShardWriter:
 
     def __init__(self, path: str, id_type: str):
         system, place = fs.FileSystem.from_uri(path)
+        system.create_dir(place.rpartition("/")[0])
         self.file, self.id_type = system.open_output_stream(place), np.dtype(id_type)
         self.keys: list[int] = []
         self.counts: list[int] = []
