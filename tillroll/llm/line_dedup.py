@@ -8,7 +8,7 @@ Survivors are compared in full.  All steps are Spark's own expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import small_side, stored
@@ -48,45 +48,60 @@ def _least_overlap(size: Column, other: Column, similarity: float) -> Column:
     return F.ceil((size + other) * (similarity / (1 + similarity)) - 1e-9)
 
 
+def _may_be_near(similarity: float) -> Column:
+    """Whether two lines x and y that share a prefix word can be similar, by sizes, places and signatures.
+
+    A signature has one bit for each word's hash, flipped once per word, so two sets
+    that differ in n words differ in n bits at most.
+    """
+    needed = _least_overlap(F.col("x.size"), F.col("y.size"), similarity)
+    after = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    return ((F.col("x.word") == F.col("y.word"))
+            & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * similarity - 1e-9)
+            & (F.least("x.place", "y.place") + after >= needed)
+            & (F.bit_count(F.col("x.signature").bitwiseXOR(F.col("y.signature"))) <= F.col("x.size") + F.col(
+                "y.size") - 2 * needed))
+
+
 def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, line_no): lines whose word set has the given Jaccard similarity with that of an earlier line.
 
     Lines are ordered by doc_id, then line number from 0.  Lines of fewer than
     `min_words` words are left alone.
     """
+    line = ["doc_id", "line_no"]
     hashed = _word_hashes(docs, min_words)
-    order = _rarest_first(hashed)
     prefix_size = F.size("words") - F.ceil(F.size("words") * similarity - 1e-9).cast("int") + 1
-    lines = stored(hashed.select("doc_id", "line_no", order.alias("words")).select(
-        F.struct("doc_id", "line_no").alias("line"), F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")
-                                                              ).alias("same"),
-        F.size("words").alias("size"), F.slice("words", F.lit(1), prefix_size).alias("prefix")), "lines")
-
-    # Equal word sets first: each set goes on once, under its earliest line.
-    sets = stored(lines.groupBy("same").agg(F.count(F.lit(1)).alias("copies"), F.min("line").alias("line"), F.min(
-        F.struct("size", "prefix")).alias("of")).select("same", "copies", "line", "of.size", "of.prefix"), "line-sets")
-    shared = sets.select("line", "size", F.posexplode("prefix").alias("place", "word")).withColumn(
-        "holders", F.count(F.lit(1)).over(Window.partitionBy("word"))).where("holders > 1").drop("holders")
-    shared = stored(shared, "line-words")
-    wanted = stored(shared.select("line").distinct().select("line.*"), "line-candidates")
-    whole = stored(hashed.join(small_side(wanted), ["doc_id", "line_no"], "left_semi").select(
-        F.struct("doc_id", "line_no").alias("line"), "hashes"), "line-hashes")
-    entries = stored(shared.join(whole, "line"), "line-entries")
-
-    x, y = entries.alias("x"), entries.alias("y")
-    needed = _least_overlap(F.col("x.size"), F.col("y.size"), similarity)
-    left_over = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    near = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("y.line") < F.col("x.line"))
-                  & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * similarity - 1e-9)
-                  & (left_over + F.least("x.place", "y.place") >= needed)
-                  & (F.size(F.array_intersect("x.hashes", "y.hashes")) >= needed), "left_semi")
-    similar = near.select(F.col("line")).distinct()
-
-    copies = lines.select("line", "same").join(
-        sets.where("copies > 1").select("same", F.col("line").alias("first")), "same").where("line <> first")
-    later = similar.join(sets, "line").where("copies = 1").select("line")
-    later_copied = lines.select("line", "same").join(similar.join(sets.where("copies > 1"), "line").select("same"), "same")
-    return copies.select("line").unionByName(later).unionByName(later_copied.select("line")).distinct().select("line.*")
+    signature = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(w, 32).bitwiseAND(F.lit(63)).cast("int"))))
+    lines = stored(hashed.select(*line, _rarest_first(hashed).alias("words")).select(
+        *line, F.xxhash64("words").alias("same"), F.hash("words").alias("same_too"), F.size("words").alias("size"),
+        signature.alias("signature"), F.slice("words", F.lit(1), prefix_size).alias("prefix")), "lines")
+
+    # Lines with equal word sets: only the earliest goes on.
+    same = ["same", "same_too"]
+    shared = lines.groupBy(*same).agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*line)).alias("first")).where(
+        "copies > 1").drop("copies")
+    copied = stored(lines.select(*line, *same).join(small_side(stored(shared, "shared-lines")), same).where(
+        F.struct(*line) != F.col("first")), "copied-lines")
+    sets = lines.join(small_side(copied.select(*line)), line, "left_anti")
+
+    def entries(sets: DataFrame, *more: str) -> DataFrame:
+        return sets.select(*line, "size", "signature", *more, F.posexplode("prefix").alias("place", "word"))
+
+    # First find lines that may have a partner, from short rows, then compare only their whole word sets.
+    light = entries(sets)
+    other = F.struct("x.doc_id", "x.line_no") != F.struct("y.doc_id", "y.line_no")
+    paired = stored(light.alias("x").join(light.alias("y"), _may_be_near(similarity) & other, "left_semi").select(
+        *line).distinct(), "paired-lines")
+    whole = hashed.join(small_side(paired), line, "left_semi")
+    full = stored(entries(sets.join(small_side(paired), line, "left_semi").join(whole, line), "hashes"), "line-entries")
+    earlier = F.struct("y.doc_id", "y.line_no") < F.struct("x.doc_id", "x.line_no")
+    alike = F.size(F.array_intersect("x.hashes", "y.hashes")) >= _least_overlap(
+        F.col("x.size"), F.col("y.size"), similarity)
+    similar = stored(full.alias("x").join(full.alias("y"), _may_be_near(similarity) & earlier & alike, "left_semi").select(
+        *line).distinct(), "similar-lines")
+    return copied.select(*line).unionByName(similar)
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY,
