@@ -21,13 +21,12 @@ RARITY_BUCKETS = 1 << 14
 _SPACE = r"[ \t-\r]+"
 
 
-def _word_hashes(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, line_no, hashes): the distinct lower-case words of every line with enough words."""
+def _line_words(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, line_no, words): the distinct lower-case words of every line with enough words."""
     lines = docs.where(F.col("doc_id").isNotNull()).select(
         "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     words = lines.select("doc_id", "line_no", F.array_remove(F.split(F.lower("line"), _SPACE), "").alias("words"))
-    return words.where(F.size("words") >= min_words).select(
-        "doc_id", "line_no", F.array_distinct(F.transform("words", lambda w: F.xxhash64(w))).alias("hashes"))
+    return words.where(F.size("words") >= min_words).select("doc_id", "line_no", F.array_distinct("words").alias("words"))
 
 
 def _bucket(word: Column) -> Column:
@@ -70,7 +69,8 @@ def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY, min_word
     `min_words` words are left alone.
     """
     line = ["doc_id", "line_no"]
-    hashed = _word_hashes(docs, min_words)
+    words = _line_words(docs, min_words)
+    hashed = words.select(*line, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     prefix_size = F.size("words") - F.ceil(F.size("words") * similarity - 1e-9).cast("int") + 1
     signature = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(w, 32).bitwiseAND(F.lit(63)).cast("int"))))
@@ -94,10 +94,10 @@ def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY, min_word
     other = F.struct("x.doc_id", "x.line_no") != F.struct("y.doc_id", "y.line_no")
     paired = stored(light.alias("x").join(light.alias("y"), _may_be_near(similarity) & other, "left_semi").select(
         *line).distinct(), "paired-lines")
-    whole = hashed.join(small_side(paired), line, "left_semi")
-    full = stored(entries(sets.join(small_side(paired), line, "left_semi").join(whole, line), "hashes"), "line-entries")
+    whole = words.join(small_side(paired), line, "left_semi").select(*line, F.array_join("words", " ").alias("whole"))
+    full = stored(entries(sets.join(small_side(paired), line, "left_semi").join(whole, line), "whole"), "line-entries")
     earlier = F.struct("y.doc_id", "y.line_no") < F.struct("x.doc_id", "x.line_no")
-    alike = F.size(F.array_intersect("x.hashes", "y.hashes")) >= _least_overlap(
+    alike = F.size(F.array_intersect(F.split("x.whole", " "), F.split("y.whole", " "))) >= _least_overlap(
         F.col("x.size"), F.col("y.size"), similarity)
     similar = stored(full.alias("x").join(full.alias("y"), _may_be_near(similarity) & earlier & alike, "left_semi").select(
         *line).distinct(), "similar-lines")

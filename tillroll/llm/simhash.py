@@ -79,9 +79,10 @@ def links_within_runs(bits: np.ndarray, ends: np.ndarray, radius: int) -> list[t
             parent[i] = i = parent[parent[i]]
         return i
 
+    plain = bits.view(np.uint64)  # bits of negative numbers are not counted as they are
     links, step, left = [], 1, np.flatnonzero(ends - np.arange(len(bits)) > 1)
     while len(left):
-        near = left[np.bitwise_count(bits[left] ^ bits[left + step]) <= radius]
+        near = left[np.bitwise_count(plain[left] ^ plain[left + step]) <= radius]
         near = near[parent[near] != parent[near + step]]
         for i in near:
             a, b = sorted((root(i), root(i + step)))
