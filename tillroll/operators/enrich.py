@@ -63,14 +63,14 @@ def product_master(hierarchy: DataFrame) -> DataFrame:
     """A coded product dimension from a department/category hierarchy.
 
     Categories are taken by department then category order; category c yields
-    `item_count` products numbered 1..n.  Codes run over the whole output as
+    `item_count` products numbered 1..n, none if that is below 1.  Codes run over the whole output as
     `P` + six digits (a seventh digit is kept, never cut).  The running offset
     is a window over the hierarchy, a table of one row per category.
     """
     order = Window.orderBy("department_order", "category_order", "department", "category").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    cats = hierarchy.withColumn("_offset", F.coalesce(F.sum("item_count").over(order), F.lit(0)))
+    cats = hierarchy.where("item_count >= 1").withColumn("_offset", F.coalesce(F.sum("item_count").over(order), F.lit(0)))
     items = cats.withColumn("item_no", F.explode(F.sequence(F.lit(1), F.col("item_count").cast("int"))))
     return items.select(
         F.format_string("P%06d", (F.col("_offset") + F.col("item_no")).cast("long")).alias("product_code"),
@@ -107,7 +107,7 @@ def transaction_key() -> F.Column:
     """`T<yyyyMMddHHmm>_<store_id>_<ordinal div 3, at least six digits>`."""
     return F.concat(
         F.lit("T"),
-        F.date_format("ordered_at", "yyyyMMddHHmm"),
+        F.translate(F.substring(F.col("ordered_at").cast("string"), 1, 16), "- :", ""),
         F.lit("_"),
         F.col("store_id").cast("string"),
         F.lit("_"),

@@ -57,12 +57,29 @@ def holiday_columns(columns: Sequence[str]) -> list:
     return out
 
 
+def sums_by_holiday_name(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partial KPI sums per `keys` and holiday name, small enough to be grouped again.
+
+    Spark sorts its input to take the least of a text column.  With the name as a
+    grouping key the lines are hashed, and only these few rows are sorted.
+    """
+    columns = lines.columns
+    flag = [F.max("is_holiday").alias("is_holiday")] if "is_holiday" in columns else []
+    name = ["holiday_name"] if "holiday_name" in columns else []
+    return lines.groupBy(*keys, *name).agg(*kpi_partials(columns), *flag)
+
+
+def summed_again(columns: Sequence[str]) -> list:
+    """Totals of the partial sums, and the holiday columns, for a coarser grouping."""
+    return [F.sum(c).alias(c) for c in columns if c.startswith("_")] + holiday_columns(columns)
+
+
 def daily_holiday_flag(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("date").isNotNull()).groupBy("date").agg(F.max("is_holiday").cast("int").alias("is_holiday"))
 
 
 def daily_holiday_name(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("date").isNotNull()).groupBy("date").agg(
+    return lines.where(F.col("date").isNotNull()).select("date", "holiday_name").distinct().groupBy("date").agg(
         F.min(F.nullif(F.col("holiday_name"), F.lit(""))).alias("holiday_name")
     )
 
@@ -75,7 +92,8 @@ def daily_trend(lines: DataFrame) -> DataFrame:
     gives no output column.
     """
     present = lines.where(F.col("date").isNotNull())
-    agg = present.groupBy("week_label", "date").agg(*kpi_partials(lines.columns), *holiday_columns(lines.columns))
+    by_name = sums_by_holiday_name(present, ["week_label", "date"])
+    agg = by_name.groupBy("week_label", "date").agg(*summed_again(by_name.columns))
     extra = [c for c in ("is_holiday", "holiday_name") if c in agg.columns]
     return agg.select("week_label", "date", *kpi_finals(), *extra)
 

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.sizing import materialized_broadcast
+from tillroll.functions.sizing import checked_broadcast, materialized_broadcast
+from tillroll.session import shared_dir
 
 KEYS = ["department", "category"]
 
@@ -38,7 +39,7 @@ def _values(lines: DataFrame) -> DataFrame:
 
 
 def _count_outside(values: DataFrame, bounds: DataFrame, lo: str, hi: str) -> DataFrame:
-    b = materialized_broadcast(bounds)
+    b = checked_broadcast(bounds)
     joined = values.join(b, KEYS, "inner")
     outside = (F.col("v") < F.col(lo)) | (F.col("v") > F.col(hi))
     return joined.groupBy(*KEYS).agg(F.sum(F.when(outside, 1).otherwise(0)).cast("bigint").alias("outliers"))
@@ -61,7 +62,8 @@ def check_outliers(lines: DataFrame) -> DataFrame:
     line count, which gives exactly the quartiles of the lines.  Outliers are
     counted from the same distribution, so the lines are scanned once.
     """
-    dist = value_counts(lines)
+    shared_dir(lines.sparkSession)
+    dist = value_counts(lines).checkpoint(eager=True)
     q = dist.groupBy(*KEYS).agg(
         F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.75)), F.col("n")).alias("_q"),
         F.sum("n").alias("lines"),
@@ -111,6 +113,9 @@ def category_outliers_approx(lines: DataFrame, k: int = KLL_K, fan_in: int = MER
     bounds = q.select(*KEYS, "lines", quartiles.alias("_q")).select(
         *KEYS, "lines", F.col("_q")[0].alias("q1_approx"), F.col("_q")[1].alias("q3_approx")
     )
+    # Sketches are random: the quartiles returned must be those that the outliers are counted with.
+    shared_dir(lines.sparkSession)
+    bounds = bounds.checkpoint(eager=True)
     iqr = F.col("q3_approx") - F.col("q1_approx")
     limits = bounds.select(
         *KEYS,

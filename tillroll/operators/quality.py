@@ -32,14 +32,14 @@ NEGATIVE_CHECKED = ["qty", "sales_yen", "cost_yen", "discount_yen"]
 FINDINGS_SCHEMA = "severity string, check string, count bigint, note string, action string, position int"
 
 _NOTES = {
-    "missing_required_columns": ("Required columns are absent: {cols}", "Check the source headers or the column map."),
-    "datetime_parse_failed": ("Lines whose sale time could not be read.", "Check the time format of the register export."),
-    "missing": ("Lines with no value in {col}.", "Decide whether to fill these lines or leave them out."),
-    "negative": ("Lines with a negative {col}, such as returns.", "Decide how returns and corrections are treated."),
-    "cost_gt_sales": ("Lines whose cost is above their sales.", "Check the cost, price and discount definitions."),
+    "missing_required_columns": ("The input has no column {cols}, so no other rule was run.", "Add the column to the export or name its header in the column map."),
+    "datetime_parse_failed": ("These lines belong to no week and are missing from every weekly total.", "Look at the sold_at text of these rows in their source file and have the store send them again."),
+    "missing": ("{col} is empty on these lines; totals by or of {col} come out too low.", "Complete them from the masters or the receipt before the report goes out."),
+    "negative": ("{col} is below zero on these lines, which lowers the totals.", "Compare the count with the returns desk; more than usual points to a faulty register."),
+    "cost_gt_sales": ("These lines sold at a loss and pull the margin down.", "Look for clearance sales first, then for a cost entered per case instead of per piece."),
     "possible_duplicates": (
-        "Lines sharing transaction, time and product with another line.",
-        "Review the duplicate key and whether lines were sent twice.",
+        "The same product stands more than once on a receipt; some of it may be counted twice.",
+        "See whether a source file was loaded a second time.",
     ),
     "ok": ("No finding.", ""),
 }

@@ -128,24 +128,32 @@ def quality_report(spark, tables_dir):
     return quality.quality_report(read_table(spark, tables_dir, "pos_lines"))
 
 
+def _line_findings(lines: DataFrame) -> DataFrame:
+    """Findings of the rules that judge each line alone: one scan, without the shuffle that finds duplicates.
+
+    The duplicate rule is off for lines without a transaction id, and it is never an ERROR.
+    """
+    return quality.quality_report(lines.drop("transaction_id"))
+
+
 def check_required_columns(spark, tables_dir, drop=("store", "qty")):
     return quality.check_required_columns(read_table(spark, tables_dir, "pos_lines").drop(*drop))
 
 
 def check_datetime(spark, tables_dir):
-    return quality.single_rule(quality.quality_report(typed_exports(spark, tables_dir)), ["datetime_parse_failed"])
+    return quality.single_rule(_line_findings(typed_exports(spark, tables_dir)), ["datetime_parse_failed"])
 
 
 def check_missing(spark, tables_dir):
-    return quality.single_rule(quality.quality_report(read_table(spark, tables_dir, "pos_lines")), prefix="missing_")
+    return quality.single_rule(_line_findings(read_table(spark, tables_dir, "pos_lines")), prefix="missing_")
 
 
 def check_negative(spark, tables_dir):
-    return quality.single_rule(quality.quality_report(read_table(spark, tables_dir, "pos_lines")), prefix="negative_")
+    return quality.single_rule(_line_findings(read_table(spark, tables_dir, "pos_lines")), prefix="negative_")
 
 
 def check_cost_over_sales(spark, tables_dir):
-    return quality.single_rule(quality.quality_report(read_table(spark, tables_dir, "pos_lines")), ["cost_gt_sales"])
+    return quality.single_rule(_line_findings(read_table(spark, tables_dir, "pos_lines")), ["cost_gt_sales"])
 
 
 def check_duplicates(spark, tables_dir):
@@ -156,8 +164,7 @@ def check_duplicates(spark, tables_dir):
 
 def quality_gate(spark, tables_dir):
     """Gate verdict over all lines; raises `QualityGateError` on an ERROR finding."""
-    findings = quality.quality_report(read_table(spark, tables_dir, "pos_lines"))
-    return quality.quality_gate(findings)
+    return quality.quality_gate(_line_findings(read_table(spark, tables_dir, "pos_lines")))
 
 
 def release_verdict(spark, tables_dir):
@@ -169,7 +176,11 @@ def quality_report_exports(spark, tables_dir):
 
 
 def quality_report_week(spark, tables_dir, week: str = ""):
-    week_lines, resolved = _latest_week_lines(spark, tables_dir, week)
+    """Findings of the named week, of which there may be no lines, or of the latest week."""
+    if week:
+        lines = pos_lines(spark, tables_dir)
+        return quality.quality_report_week(lines.where(F.col("week_label") == week), week)
+    week_lines, resolved = _latest_week_lines(spark, tables_dir)
     return quality.quality_report_week(week_lines, resolved.week_label)
 
 
@@ -278,9 +289,12 @@ def _report_job(spark, lines: DataFrame, target: str, input_path: str, out_dir:
     return built, out_dir
 
 
-def weekly_report(spark, tables_dir, target: str = ""):
-    """Checks, gates, reports the latest week, writes six tables; returns all grains."""
-    built, _ = _report_job(spark, pos_lines(spark, tables_dir), target, f"{tables_dir}/pos_lines.parquet")
+def weekly_report(spark, tables_dir, target: str = "", out_dir: str | None = None):
+    """Checks, gates, reports the latest week, writes six tables; returns all grains.
+
+    In a lasting `out_dir`, a rerun replaces the report week's partitions alone.
+    """
+    built, _ = _report_job(spark, pos_lines(spark, tables_dir), target, f"{tables_dir}/pos_lines.parquet", out_dir)
     return built.report
 
 
@@ -291,7 +305,10 @@ def weekly_report_named_week(spark, tables_dir, target: str = DEFAULT_TARGET_WEE
 
 
 def weekly_report_from_exports(spark, tables_dir):
-    lines = with_time_fields(typed_exports(spark, tables_dir))
+    # Every cell is parsed once; the checks, the week and the report read the stored lines.
+    path = f"{run_dir(spark, 'typed_exports')}/lines"
+    typed_exports(spark, tables_dir).write.parquet(path)
+    lines = with_time_fields(spark.read.parquet(path))
     built, _ = _report_job(spark, lines, "", f"{tables_dir}/pos_exports.parquet")
     return built.report
 
@@ -325,9 +342,9 @@ def weekly_report_backfill(spark, tables_dir):
     return report
 
 
-def write_report_tables(spark, tables_dir):
-    """Writes the latest week's six tables and counts what each now holds."""
-    built, out_dir = _report_job(spark, pos_lines(spark, tables_dir), "", f"{tables_dir}/pos_lines.parquet")
+def write_report_tables(spark, tables_dir, out_dir: str | None = None):
+    """Writes the latest week's six tables, to `out_dir` if given, and counts what each now holds."""
+    built, out_dir = _report_job(spark, pos_lines(spark, tables_dir), "", f"{tables_dir}/pos_lines.parquet", out_dir)
     return tables.table_row_counts(spark, out_dir, rpt.TABLE_NAMES, built.week.week_label)
 
 
@@ -373,11 +390,11 @@ def weekly_summary_from_fact_table(spark, tables_dir):
     return summary.join(counts, "week_label", "left")
 
 
-def rerun_changed_weeks(spark, tables_dir, since: str = DEFAULT_SINCE):
+def rerun_changed_weeks(spark, tables_dir, since: str = DEFAULT_SINCE, out_dir: str | None = None):
     """Rewrites the stored store tables of weeks changed by lines loaded after `since`."""
     from tillroll.plans.rerun import rerun_changed_weeks as rerun
 
-    out_dir = run_dir(spark, "store_tables")
+    out_dir = out_dir or run_dir(spark, "store_tables")
     return rerun(spark, pos_lines(spark, tables_dir), out_dir, since)
 
 

@@ -26,8 +26,8 @@ def store_table(lines: DataFrame) -> DataFrame:
     return rank_by_sales(store_kpis(lines)).select(*STORE_TABLE_COLUMNS)
 
 
-def write_store_weeks(table: DataFrame, out_dir: str) -> None:
-    """Replaces the week partitions present in `table`, leaving the others alone."""
+def write_store_weeks(table: DataFrame, out_dir: str, weeks: list[str]) -> None:
+    """Replaces the partitions of `weeks`, leaving the others alone; a week without stores becomes empty."""
     (
         table.hint("rebalance", "week_label")
         .write.mode("overwrite")
@@ -35,6 +35,10 @@ def write_store_weeks(table: DataFrame, out_dir: str) -> None:
         .partitionBy("week_label")
         .parquet(out_dir)
     )
+    present = {r[0] for r in table.select("week_label").distinct().collect()}
+    empty = table.limit(0).drop("week_label").coalesce(1)
+    for week in sorted(set(weeks) - present):
+        empty.write.mode("overwrite").parquet(f"{out_dir}/week_label={week}")
 
 
 def rerun_changed_weeks(spark: SparkSession, lines: DataFrame, out_dir: str, since: str) -> DataFrame:
@@ -47,8 +51,8 @@ def rerun_changed_weeks(spark: SparkSession, lines: DataFrame, out_dir: str, sin
     weeks = changed_weeks(lines, since)
     if weeks:
         recomputed = store_table(lines.where(F.col("week_label").isin(weeks)))
-        write_store_weeks(recomputed, out_dir)
-        stored = spark.read.option("basePath", out_dir).parquet(out_dir)
+        write_store_weeks(recomputed, out_dir, weeks)
+        stored = spark.read.schema(recomputed.schema).option("basePath", out_dir).parquet(out_dir)
         stored = stored.withColumn("week_label", F.col("week_label").cast("string"))
         return stored.where(F.col("week_label").isin(weeks)).select(*STORE_TABLE_COLUMNS)
     return spark.createDataFrame(

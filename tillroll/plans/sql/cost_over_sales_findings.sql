@@ -24,20 +24,20 @@ d AS (
     FROM (SELECT COUNT(*) AS n FROM src GROUP BY transaction_id, datetime, product_code)
 ),
 f (severity, "check", count, note, action, rule) AS (
-    SELECT CASE WHEN n_datetime_null = n_rows THEN 'ERROR' ELSE 'WARN' END, 'datetime_parse_failed', n_datetime_null, 'Lines whose sale time could not be read.', 'Check the time format of the register export.', 1 FROM c
-    UNION ALL SELECT 'WARN', 'missing_datetime', n_missing_datetime, 'Lines with no value in datetime.', 'Decide whether to fill these lines or leave them out.', 2 FROM c
-    UNION ALL SELECT 'WARN', 'missing_store', n_missing_store, 'Lines with no value in store.', 'Decide whether to fill these lines or leave them out.', 3 FROM c
-    UNION ALL SELECT 'WARN', 'missing_department', n_missing_department, 'Lines with no value in department.', 'Decide whether to fill these lines or leave them out.', 4 FROM c
-    UNION ALL SELECT 'WARN', 'missing_category', n_missing_category, 'Lines with no value in category.', 'Decide whether to fill these lines or leave them out.', 5 FROM c
-    UNION ALL SELECT 'WARN', 'missing_qty', n_missing_qty, 'Lines with no value in qty.', 'Decide whether to fill these lines or leave them out.', 6 FROM c
-    UNION ALL SELECT 'WARN', 'missing_sales_yen', n_missing_sales_yen, 'Lines with no value in sales_yen.', 'Decide whether to fill these lines or leave them out.', 7 FROM c
-    UNION ALL SELECT 'WARN', 'missing_cost_yen', n_missing_cost_yen, 'Lines with no value in cost_yen.', 'Decide whether to fill these lines or leave them out.', 8 FROM c
-    UNION ALL SELECT 'WARN', 'negative_qty', n_negative_qty, 'Lines with a negative qty, such as returns.', 'Decide how returns and corrections are treated.', 9 FROM c
-    UNION ALL SELECT 'WARN', 'negative_sales_yen', n_negative_sales_yen, 'Lines with a negative sales_yen, such as returns.', 'Decide how returns and corrections are treated.', 10 FROM c
-    UNION ALL SELECT 'WARN', 'negative_cost_yen', n_negative_cost_yen, 'Lines with a negative cost_yen, such as returns.', 'Decide how returns and corrections are treated.', 11 FROM c
-    UNION ALL SELECT 'WARN', 'negative_discount_yen', n_negative_discount_yen, 'Lines with a negative discount_yen, such as returns.', 'Decide how returns and corrections are treated.', 12 FROM c
-    UNION ALL SELECT 'WARN', 'cost_gt_sales', n_cost_gt_sales, 'Lines whose cost is above their sales.', 'Check the cost, price and discount definitions.', 13 FROM c
-    UNION ALL SELECT 'INFO', 'possible_duplicates', dups, 'Lines sharing transaction, time and product with another line.', 'Review the duplicate key and whether lines were sent twice.', 14 FROM d
+    SELECT CASE WHEN n_datetime_null = n_rows THEN 'ERROR' ELSE 'WARN' END, 'datetime_parse_failed', n_datetime_null, 'These lines belong to no week and are missing from every weekly total.', 'Look at the sold_at text of these rows in their source file and have the store send them again.', 1 FROM c
+    UNION ALL SELECT 'WARN', 'missing_datetime', n_missing_datetime, 'datetime is empty on these lines; totals by or of datetime come out too low.', 'Complete them from the masters or the receipt before the report goes out.', 2 FROM c
+    UNION ALL SELECT 'WARN', 'missing_store', n_missing_store, 'store is empty on these lines; totals by or of store come out too low.', 'Complete them from the masters or the receipt before the report goes out.', 3 FROM c
+    UNION ALL SELECT 'WARN', 'missing_department', n_missing_department, 'department is empty on these lines; totals by or of department come out too low.', 'Complete them from the masters or the receipt before the report goes out.', 4 FROM c
+    UNION ALL SELECT 'WARN', 'missing_category', n_missing_category, 'category is empty on these lines; totals by or of category come out too low.', 'Complete them from the masters or the receipt before the report goes out.', 5 FROM c
+    UNION ALL SELECT 'WARN', 'missing_qty', n_missing_qty, 'qty is empty on these lines; totals by or of qty come out too low.', 'Complete them from the masters or the receipt before the report goes out.', 6 FROM c
+    UNION ALL SELECT 'WARN', 'missing_sales_yen', n_missing_sales_yen, 'sales_yen is empty on these lines; totals by or of sales_yen come out too low.', 'Complete them from the masters or the receipt before the report goes out.', 7 FROM c
+    UNION ALL SELECT 'WARN', 'missing_cost_yen', n_missing_cost_yen, 'cost_yen is empty on these lines; totals by or of cost_yen come out too low.', 'Complete them from the masters or the receipt before the report goes out.', 8 FROM c
+    UNION ALL SELECT 'WARN', 'negative_qty', n_negative_qty, 'qty is below zero on these lines, which lowers the totals.', 'Compare the count with the returns desk; more than usual points to a faulty register.', 9 FROM c
+    UNION ALL SELECT 'WARN', 'negative_sales_yen', n_negative_sales_yen, 'sales_yen is below zero on these lines, which lowers the totals.', 'Compare the count with the returns desk; more than usual points to a faulty register.', 10 FROM c
+    UNION ALL SELECT 'WARN', 'negative_cost_yen', n_negative_cost_yen, 'cost_yen is below zero on these lines, which lowers the totals.', 'Compare the count with the returns desk; more than usual points to a faulty register.', 11 FROM c
+    UNION ALL SELECT 'WARN', 'negative_discount_yen', n_negative_discount_yen, 'discount_yen is below zero on these lines, which lowers the totals.', 'Compare the count with the returns desk; more than usual points to a faulty register.', 12 FROM c
+    UNION ALL SELECT 'WARN', 'cost_gt_sales', n_cost_gt_sales, 'These lines sold at a loss and pull the margin down.', 'Look for clearance sales first, then for a cost entered per case instead of per piece.', 13 FROM c
+    UNION ALL SELECT 'INFO', 'possible_duplicates', dups, 'The same product stands more than once on a receipt; some of it may be counted twice.', 'See whether a source file was loaded a second time.', 14 FROM d
 ),
 fired AS (
     SELECT * FROM f WHERE count > 0

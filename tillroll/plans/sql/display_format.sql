@@ -16,7 +16,7 @@ SELECT *,
     CASE WHEN round(sales_yen) < 0 THEN '-' ELSE '' END || '¥' || format('{:,}', CAST(abs(round(sales_yen)) AS BIGINT)) AS sales_yen_display,
     CASE WHEN round(cost_yen) < 0 THEN '-' ELSE '' END || '¥' || format('{:,}', CAST(abs(round(cost_yen)) AS BIGINT)) AS cost_yen_display,
     CASE WHEN round(gross_profit) < 0 THEN '-' ELSE '' END || '¥' || format('{:,}', CAST(abs(round(gross_profit)) AS BIGINT)) AS gross_profit_display,
-    format('{:,.2f}', round(gross_margin * 100, 2)) || '%' AS gross_margin_display,
+    format('{:.2f}', round(gross_margin * 100, 2)) || '%' AS gross_margin_display,
     CASE WHEN round(qty) < 0 THEN '-' ELSE '' END || format('{:,}', CAST(abs(round(qty)) AS BIGINT)) AS qty_display,
     CASE WHEN round(discount_yen) < 0 THEN '-' ELSE '' END || '¥' || format('{:,}', CAST(abs(round(discount_yen)) AS BIGINT)) AS discount_yen_display
 FROM weekly

@@ -1,3 +1,3 @@
 -- The schema finding for POS lines read without their store and qty columns.
 SELECT 'ERROR' AS severity, 'missing_required_columns' AS "check", CAST(2 AS BIGINT) AS count,
-    'Required columns are absent: store, qty' AS note, 'Check the source headers or the column map.' AS action
+    'The input has no column store, qty, so no other rule was run.' AS note, 'Add the column to the export or name its header in the column map.' AS action

@@ -94,7 +94,7 @@ def parse_sale_time(text: str | Column, date1904: Column | None = None) -> Colum
     Accepted after trimming: `yyyy-MM-dd HH:mm:ss`; `yyyy/M/d H:mm` with
     optional leading zeros; or a spreadsheet serial, an unsigned decimal count
     of days since 1899-12-30 00:00 (since 1904-01-01 where `date1904` is
-    true), rounded to the nearest second.  Impossible dates give null through
+    true), rounded to the nearest second.  Impossible dates and seconds above 59 give null, the former through
     `try_make_timestamp_ntz`.
     """
     s = F.trim(F.col(text) if isinstance(text, str) else text)
@@ -102,7 +102,7 @@ def parse_sale_time(text: str | Column, date1904: Column | None = None) -> Colum
     def part(pattern: str, i: int) -> Column:
         return F.regexp_extract(s, pattern, i).cast("int")
 
-    iso = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+    iso = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
     slash = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{1,2})$"
     serial = r"^\d+(\.\d+)?$"
     iso_ts = F.try_make_timestamp_ntz(

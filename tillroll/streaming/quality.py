@@ -86,6 +86,8 @@ def current_findings(spark: SparkSession, columns: list[str], counts_path: str,
         return schema_error(spark, missing)
     required = list(REQUIRED_COLUMNS)
     if not table_exists(spark, counts_path):
+        if table_exists(spark, keys_path):
+            raise FileNotFoundError(f"the stream has read lines, but its rule counts are missing at {counts_path}")
         return spark.createDataFrame([("INFO", "ok", 0, "No finding.", "", 1)], FINDINGS_SCHEMA)
     counts = spark.read.parquet(counts_path).withColumn("_dups", F.lit(0).cast("bigint"))
     has_dups = "transaction_id" in columns

@@ -122,7 +122,7 @@ def add_into_partitions(increments: DataFrame, path: str, keys: Sequence[str], p
             if len(done) == len(touched):
                 return
             if done:
-                pending = ~_partition_filter(partition_col, done)
+                pending = ~F.coalesce(_partition_filter(partition_col, done), F.lit(False))
                 stored, merged = stored.where(pending), increments.where(pending)
             merged = merged.unionByName(stored.select(*columns))
         merged = merged.groupBy(partition_col, *keys).agg(F.sum(count_col).cast("bigint").alias(count_col))
