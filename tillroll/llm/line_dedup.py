@@ -18,15 +18,19 @@ MIN_WORDS = 5
 # Word counts are kept per hash bucket.  Buckets only set the order in which words are joined: that changes how
 # many candidates there are, never which pairs are found.
 RARITY_BUCKETS = 1 << 14
-_SPACE = r"[ \t-\r]+"
+# White space that separates words, beside the blank and the line end.
+_BLANKS = "\t\x0b\x0c\r"
+_LEVEL_BITS = 6
 
 
 def _line_words(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, line_no, words): the distinct lower-case words of every line with enough words."""
-    lines = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = lines.select("doc_id", "line_no", F.array_remove(F.split(F.lower("line"), _SPACE), "").alias("words"))
-    return words.where(F.size("words") >= min_words).select("doc_id", "line_no", F.array_distinct("words").alias("words"))
+    text = F.lower("text")
+    for blank in _BLANKS:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.transform(
+        F.split(text, "\n"), lambda line: F.array_remove(F.split(line, " "), ""))).alias("line_no", "words"))
+    return lines.where(F.size("words") >= min_words).select("doc_id", "line_no", F.array_distinct("words").alias("words"))
 
 
 def _bucket(word: Column) -> Column:
@@ -34,12 +38,12 @@ def _bucket(word: Column) -> Column:
 
 
 def _rarest_first(hashed: DataFrame) -> Column:
-    """An expression that orders `hashes` by how often their buckets occur in all lines, rarest first."""
+    """`hashes` as numbers that sort by how often their buckets occur in all lines, rarest first."""
     counts = dict(hashed.select(F.explode("hashes").alias("word")).groupBy(_bucket(F.col("word"))).count().collect())
     levels = ",".join(str(counts.get(i, 0).bit_length()) for i in range(RARITY_BUCKETS))
-    level = F.split(F.lit(levels), ",").cast("array<int>")
-    ranked = F.transform("hashes", lambda w: F.struct(level[_bucket(w)].alias("level"), w.alias("word")))
-    return F.sort_array(ranked)["word"]
+    level = F.split(F.lit(levels), ",").cast("array<long>")
+    return F.sort_array(F.transform("hashes", lambda w: F.shiftleft(level[_bucket(w)], 63 - _LEVEL_BITS).bitwiseOR(
+        F.shiftrightunsigned(w, _LEVEL_BITS + 1))))
 
 
 def _least_overlap(size: Column, other: Column, similarity: float) -> Column:
@@ -48,16 +52,16 @@ def _least_overlap(size: Column, other: Column, similarity: float) -> Column:
 
 
 def _may_be_near(similarity: float) -> Column:
-    """Whether two lines x and y that share a prefix word can be similar, by sizes, places and signatures.
+    """Whether two lines x and y can be similar if the word they meet at is the first that they share.
 
-    A signature has one bit for each word's hash, flipped once per word, so two sets
-    that differ in n words differ in n bits at most.
+    Then all other shared words come after it.  A signature has one bit for each
+    word's hash, flipped once per word, so two sets that differ in n words differ in
+    n bits at most.
     """
     needed = _least_overlap(F.col("x.size"), F.col("y.size"), similarity)
-    after = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
     return ((F.col("x.word") == F.col("y.word"))
             & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * similarity - 1e-9)
-            & (F.least("x.place", "y.place") + after >= needed)
+            & (F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) >= needed)
             & (F.bit_count(F.col("x.signature").bitwiseXOR(F.col("y.signature"))) <= F.col("x.size") + F.col(
                 "y.size") - 2 * needed))
 
@@ -86,16 +90,15 @@ def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY, min_word
         F.struct(*line) != F.col("first")), "copied-lines")
     sets = lines.join(small_side(copied.select(*line)), line, "left_anti")
 
-    def entries(sets: DataFrame, *more: str) -> DataFrame:
-        return sets.select(*line, "size", "signature", *more, F.posexplode("prefix").alias("place", "word"))
-
-    # First find lines that may have a partner, from short rows, then compare only their whole word sets.
-    light = entries(sets)
+    # First find the places where a line may meet a partner, from short rows.  Only these get the line's words.
+    light = sets.select(*line, "size", "signature", F.posexplode("prefix").alias("place", "word"))
     other = F.struct("x.doc_id", "x.line_no") != F.struct("y.doc_id", "y.line_no")
-    paired = stored(light.alias("x").join(light.alias("y"), _may_be_near(similarity) & other, "left_semi").select(
-        *line).distinct(), "paired-lines")
-    whole = words.join(small_side(paired), line, "left_semi").select(*line, F.array_join("words", " ").alias("whole"))
-    full = stored(entries(sets.join(small_side(paired), line, "left_semi").join(whole, line), "whole"), "line-entries")
+    meeting = stored(light.alias("x").join(light.alias("y"), _may_be_near(similarity) & other, "left_semi"), "meeting-lines")
+    paired = stored(meeting.select(*line).distinct(), "paired-lines")
+    some = docs.join(small_side(stored(paired.select("doc_id").distinct(), "paired-documents")), "doc_id", "left_semi")
+    whole = stored(_line_words(some, min_words).join(small_side(paired), line, "left_semi").select(
+        *line, F.array_join("words", " ").alias("whole")), "paired-words")
+    full = stored(meeting.join(small_side(whole), line), "line-entries")
     earlier = F.struct("y.doc_id", "y.line_no") < F.struct("x.doc_id", "x.line_no")
     alike = F.size(F.array_intersect(F.split("x.whole", " "), F.split("y.whole", " "))) >= _least_overlap(
         F.col("x.size"), F.col("y.size"), similarity)
