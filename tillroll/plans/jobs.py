@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import with_time_fields, with_week_label
-from tillroll.operators import enrich, kpis, outliers, quality, trends, weeks
+from tillroll.operators import assortment, cleaning, enrich, kpis, outliers, quality, trends, weeks
 from tillroll.plans import report as rpt
 from tillroll.session import read_table, run_dir
 from tillroll.sources import exports, tables
@@ -406,3 +406,43 @@ def store_name_drift(spark, tables_dir):
 
 def late_line_share(spark, tables_dir):
     return trends.late_line_share(pos_lines(spark, tables_dir))
+
+
+def clean_pos_lines(spark, tables_dir):
+    """Repairs and stores the loaded lines; those that still lack values go to a table of their own.
+
+    The tables are the folders `state=clean` and `state=quarantine`, written in one pass.
+    """
+    lines = cleaning.clean_lines(*[read_table(spark, tables_dir, name) for name in (
+        "pos_lines", "store_master", "product_master", "holiday_calendar")])
+    path = f"{run_dir(spark, 'clean_lines')}/lines"
+    state = F.when(F.col("missing") == "", "clean").otherwise("quarantine")
+    lines.withColumn("state", state).write.partitionBy("state").parquet(path)
+    return spark.read.parquet(path).select(*lines.columns)
+
+
+def quality_finding_lines(spark, tables_dir):
+    return cleaning.finding_lines(read_table(spark, tables_dir, "pos_lines"))
+
+
+def store_day_check(spark, tables_dir):
+    return cleaning.store_day_check(read_table(spark, tables_dir, "pos_lines"), read_table(spark, tables_dir, "store_master"))
+
+
+# ---- assortment, baskets and members ---------------------------------------------
+
+def product_sales_curve(spark, tables_dir):
+    return assortment.product_sales_curve(
+        read_table(spark, tables_dir, "pos_lines"), read_table(spark, tables_dir, "product_master"))
+
+
+def margin_change_drivers(spark, tables_dir):
+    return assortment.margin_change_drivers(read_table(spark, tables_dir, "pos_lines"))
+
+
+def category_affinity(spark, tables_dir):
+    return assortment.category_affinity(read_table(spark, tables_dir, "pos_lines"))
+
+
+def member_retention(spark, tables_dir):
+    return assortment.member_retention(read_table(spark, tables_dir, "pos_lines"))
