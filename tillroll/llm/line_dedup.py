@@ -54,12 +54,14 @@ def _least_overlap(size: Column, other: Column, similarity: float) -> Column:
 def _may_be_near(similarity: float) -> Column:
     """Whether two lines x and y can be similar if the word they meet at is the first that they share.
 
-    Then all other shared words come after it.  A signature has one bit for each
-    word's hash, flipped once per word, so two sets that differ in n words differ in
-    n bits at most.
+    Then all other shared words come after it, and the words right before it differ,
+    so lines that share many words meet once or twice, not at each of them.  A
+    signature has one bit for each word's hash, flipped once per word, so two sets
+    that differ in n words differ in n bits at most.
     """
     needed = _least_overlap(F.col("x.size"), F.col("y.size"), similarity)
     return ((F.col("x.word") == F.col("y.word"))
+            & ((F.col("x.place") == 0) | (F.col("x.before") != F.col("y.before")))
             & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * similarity - 1e-9)
             & (F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) >= needed)
             & (F.bit_count(F.col("x.signature").bitwiseXOR(F.col("y.signature"))) <= F.col("x.size") + F.col(
@@ -91,7 +93,8 @@ def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY, min_word
     sets = lines.join(small_side(copied.select(*line)), line, "left_anti")
 
     # First find the places where a line may meet a partner, from short rows.  Only these get the line's words.
-    light = sets.select(*line, "size", "signature", F.posexplode("prefix").alias("place", "word"))
+    light = sets.select(*line, "size", "signature", "prefix", F.posexplode("prefix").alias("place", "word")).withColumn(
+        "before", F.when(F.col("place") > 0, F.col("prefix")[F.greatest(F.col("place") - 1, F.lit(0))]).otherwise(0)).drop("prefix")
     other = F.struct("x.doc_id", "x.line_no") != F.struct("y.doc_id", "y.line_no")
     meeting = stored(light.alias("x").join(light.alias("y"), _may_be_near(similarity) & other, "left_semi"), "meeting-lines")
     paired = stored(meeting.select(*line).distinct(), "paired-lines")
