@@ -56,13 +56,12 @@ class GradeModel:
         weights, cuts = np.zeros(1 << HASH_BITS, np.float32), np.linspace(-1, 1, n_grades - 1)
         if not buckets:
             return cls(weights, cuts)
-        flat, owner = np.concatenate(buckets).astype(np.int64), np.repeat(np.arange(len(buckets)), [len(b) for b in buckets])
-        names, place, uses = np.unique(flat, return_inverse=True, return_counts=True)
-        common = np.flatnonzero(uses >= MIN_TRAINING_USES)
-        number = np.full(len(names), -1)
+        flat, n = np.concatenate(buckets), len(buckets)
+        common = np.flatnonzero(np.bincount(flat, minlength=len(weights)) >= MIN_TRAINING_USES)
+        number = np.full(len(weights), -1, np.int32)
         number[common] = np.arange(len(common))
-        used = number[place] >= 0
-        word, owner, n = number[place][used], owner[used], len(buckets)
+        word, owner = number[flat], np.repeat(np.arange(n, dtype=np.int32), [len(b) for b in buckets])
+        word, owner = word[word >= 0], owner[word >= 0]
         above = np.arange(n_grades - 1) < grades[:, None]
         w = np.zeros(len(common) + n_grades - 1)  # word weights, then the first threshold and log gaps
         w[len(common)] = -1
@@ -85,7 +84,7 @@ class GradeModel:
             w -= rates * first / (1 - 0.9 ** step)
             words = w[:len(common)]
             words[:] = np.sign(words) * np.maximum(np.abs(words) - rates[:len(common)] * PENALTY, 0)
-        weights[names[common]] = w[:len(common)]
+        weights[common] = w[:len(common)]
         return cls(weights, w[len(common)] + np.r_[0, np.cumsum(np.exp(w[len(common) + 1:]))])
 
     def tails(self, text: str | None) -> np.ndarray:
