@@ -228,6 +228,21 @@ def test_article_text_without_what_surrounds_it():
         "Second bold one, also long enough, to count.\nitem one\nitem two")
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="layout has-sidebar"><article>', "</article></div>"),
+    ('<div id="content" class="no-sidebar">', "</div>"),
+    ('<article class="post comments-open">', "</article>"),
+    ('<div class="page-widget"><div class="inner">', "</div></div>"),
+    ('<div class="sidebar-right"><main>', "</main></div>"),
+])
+def test_names_of_parts_on_wrappers_do_not_drop_the_article(start, end):
+    text = "A made-up paragraph, long enough, to be the article."
+    around = '<div class="sidebar"><p>Other, things</p></div>'
+    replies = f'<section id="comments">{"<div class=comment><p>Long, made-up, reply, of a reader</p></div>" * 9}</section>'
+    page = f"<body>{around}{start}<p>{text}</p><p>{text}</p>{end}{replies}</body>"
+    assert html_text.main_text(page) == f"{text}\n{text}"
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "</p></div>", "<script>x", "<div>" * 5000 + "deep"])
 def test_broken_pages_do_not_fail(page):
     assert html_text.main_text(page) in ("", "deep", "<", "<p")

@@ -29,12 +29,16 @@ PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th figcap
 # Elements inside a line of text; all others start a new block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
-# Words in class, id or role that name a part around the article.
+# Words in class, id or role that name a part around the article, unless what bears the name holds most of the text.
 PART_NAMES = frozenset("ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment "
                        "comments complementary contentinfo cookie cookies consent discussion disqus footer masthead "
                        "menu modal nav navbar navigation newsletter notice notification pagination popup promo related "
                        "replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget "
                        "widgets".split())
+# Of these, the ones for what readers wrote, which may be longer than the article.
+REPLY_NAMES = frozenset("comment comments discussion disqus replies reply".split())
+# With one of these words a name tells what a page has or allows, as in has-sidebar or comments-open.
+STATES = frozenset("allowed closed disabled enabled has no off on open with without".split())
 # A start tag here ends an open element of the same line first.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
@@ -42,12 +46,19 @@ _NAME = re.compile(r"[a-z]+")
 _NAME_EDGE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
+def _part_names(named: str) -> list[tuple[str, ...]]:
+    """The names in a class, id or role that may stand for a part around the article, each as its words."""
+    names = [tuple(_NAME.findall(_NAME_EDGE.sub(" ", name).lower())) for name in named.split()]
+    return [words for words in names if not PART_NAMES.isdisjoint(words) and STATES.isdisjoint(words)]
+
+
 class _Tree(HTMLParser):
     """Reads a page into parallel lists: elements by number, parents before children, and blocks of text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.hidden = [-1], [""], [False]
+        self.names: dict[int, list[tuple[str, ...]]] = {}
         self.open, self.places = [0], {}
         self.links = 0
         self.blocks: list[tuple[int, str, int]] = []
@@ -81,12 +92,14 @@ class _Tree(HTMLParser):
             return
         parent = self.open[-1]
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        names = _NAME.findall(_NAME_EDGE.sub(" ", named).lower()) if named else ()
+        names = _part_names(named) if named and tag not in ("html", "body", "main") else []
+        if tag == "article":
+            names = [words for words in names if not REPLY_NAMES.isdisjoint(words)]
         in_article = self.places.get("article") or self.places.get("main")
         hidden = (self.hidden[parent] or tag in DROPPED or tag == "header" and not in_article
-                  or tag not in ("html", "body", "article", "main") and not PART_NAMES.isdisjoint(names)
-                  or tag == "article" and not {"comment", "comments", "reply"}.isdisjoint(names)
                   or any(k == "hidden" for k, _ in attrs))
+        if names:
+            self.names[len(self.tags)] = names
         self.parents.append(parent)
         self.tags.append(tag)
         self.hidden.append(hidden)
@@ -109,6 +122,52 @@ class _Tree(HTMLParser):
             self.link_text += len(data) * (self.links > 0)
 
 
+def _points(text: str, linked: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+
+
+def _drop_named_parts(tree: _Tree) -> None:
+    """Take the blocks of parts around the article out of `tree`, as told by their names.
+
+    A name means nothing if its elements hold most of the page's text: then it is on
+    the article or around it.  If the page has an article or main element, only the
+    text there counts for this; replies count only if there is nothing else.
+    """
+    if not tree.names:
+        return
+    parents, count = tree.parents, len(tree.parents)
+    replies = [False] * count
+    for i in range(1, count):
+        replies[i] = replies[parents[i]] or any(not REPLY_NAMES.isdisjoint(x) for x in tree.names.get(i, ()))
+    articles = {i for i, tag in enumerate(tree.tags) if tag == "article" and i not in tree.names and not replies[i]}
+    marked = articles or {i for i, tag in enumerate(tree.tags) if tag in ("article", "main") and i not in tree.names}
+    inside = [not marked] * count
+    for i in range(1, count):
+        inside[i] = inside[parents[i]] or i in marked
+    counted = [x for x in tree.blocks if inside[x[0]]]
+    held = [0.0] * count
+    for block, text, linked in [x for x in counted if not replies[x[0]]] or counted:
+        held[block] += _points(text, linked)
+    for i in range(count - 1, 0, -1):
+        held[parents[i]] += held[i]
+
+    shares: dict[tuple[str, ...], float] = {}
+    around: dict[int, frozenset] = {0: frozenset()}  # names of the elements around each named one
+    nearest = [0] * count
+    for i in range(1, count):
+        nearest[i] = nearest[parents[i]]
+        if i in tree.names:
+            outer = around[nearest[i]]
+            for words in set(tree.names[i]) - outer:
+                shares[words] = shares.get(words, 0) + held[i]
+            around[i] = outer.union(tree.names[i])
+            nearest[i] = i
+    dropped = [False] * count
+    for i in range(1, count):
+        dropped[i] = dropped[parents[i]] or any(2 * shares[x] <= held[0] for x in tree.names.get(i, ()))
+    tree.blocks = [x for x in tree.blocks if not dropped[x[0]]]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty for a null or empty page.
 
@@ -118,6 +177,7 @@ def main_text(html: str | None) -> str:
     tree.feed(html or "")
     tree.close()
     tree.end_block()
+    _drop_named_parts(tree)
     if not tree.blocks:
         return ""
     parents, count = tree.parents, len(tree.parents)
@@ -125,7 +185,7 @@ def main_text(html: str | None) -> str:
     for block, text, linked in tree.blocks:
         chars[block] += len(text)
         links[block] += linked
-        given = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+        given = _points(text, linked)
         at = parents[block] if tree.tags[block] in PARAGRAPHS else block
         for level in range(LEVELS):
             if at < 0:
