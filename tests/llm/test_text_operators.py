@@ -243,6 +243,17 @@ def test_names_of_parts_on_wrappers_do_not_drop_the_article(start, end):
     assert html_text.main_text(page) == f"{text}\n{text}"
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<article>", "</article>"), ("<main>", "</main>"), ("<main><article>", "</article></main>"), ('<div class="story">', "</div>"),
+    ("", "")])
+def test_short_and_outlying_parts_of_an_article_stay(start, end):
+    long = "A made-up paragraph, with commas, that is long enough, to score far more, than the others."
+    page = (f"<body><nav><a href=/>Home</a></nav>{start}<div><p>A short introduction.</p></div><div><section>"
+            f"{f'<p>{long}</p>' * 10}</section><section><p>A short end.</p></section></div>{end}"
+            "<div><a href=/1>Another page</a> <a href=/2>One more</a></div></body>")
+    assert html_text.main_text(page).split("\n") == ["A short introduction.", *[long] * 10, "A short end."]
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "</p></div>", "<script>x", "<div>" * 5000 + "deep"])
 def test_broken_pages_do_not_fail(page):
     assert html_text.main_text(page) in ("", "deep", "<", "<p")

@@ -1,8 +1,10 @@
 """Main text of web pages by scoring the element tree.
 
 Each block of text passes points for its length and its commas to the elements
-around it.  The container with the most points, less what is link text, is the
-article; its neighbours stay if they score well too.
+around it.  The container with the most points, less what is link text, leads to
+the article: all of the article element around it, and beside that all text of the
+main element that is not mostly links.  On a page with neither element this holds
+for all of its text.  Other articles stay only if they score well too.
 """
 
 from __future__ import annotations
@@ -199,13 +201,28 @@ def main_text(html: str | None) -> str:
     scores = points * (1 - density)
     best = int(scores.argmax())
 
+    path = [best]
+    while path[-1] > 0:
+        path.append(parents[path[-1]])
+    on_path = set(path)
+    top = min((i for i in path if tree.tags[i] == "article"), default=best)
+    mains = [i for i in path if tree.tags[i] == "main"]
+    limit = min(top, *mains) if mains else top if tree.tags[top] == "article" else 0
+    around = {i for i in path if limit <= i < top}
+    articles = [tag == "article" for tag in tree.tags]  # whether an element is or holds one
+    for i in range(count - 1, 0, -1):
+        articles[parents[i]] |= articles[i]
+
     kept = [False] * count
     for i in range(count):
         parent = parents[i]
-        sibling = i > 0 and best > 0 and parent == parents[best] and density[i] < MAX_LINK_DENSITY and (
-            scores[i] >= SIBLING_SHARE * scores[best] or tree.tags[i] in PARAGRAPHS)
-        kept[i] = i == best or sibling or parent >= 0 and kept[parent]
-    return "\n".join(text for block, text, _ in tree.blocks if kept[block])
+        beside = i not in on_path and density[i] < MAX_LINK_DENSITY and (
+            parent in around and not articles[i]
+            or top > 0 and parent == parents[top] and (
+                scores[i] >= SIBLING_SHARE * scores[best] or tree.tags[i] in PARAGRAPHS))
+        kept[i] = i == top or beside or parent >= 0 and kept[parent]
+    return "\n".join(text for block, text, linked in tree.blocks
+                     if kept[block] or block in around and linked < MAX_LINK_DENSITY * len(text))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
