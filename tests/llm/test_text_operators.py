@@ -4,9 +4,12 @@ import math
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from tillroll.llm import (decontaminate, html_text, language, line_dedup, packing, quality_classifier, quality_rules,
                           simhash, substrings, token_store)
@@ -108,10 +111,41 @@ def test_benchmark_windows_are_found_wherever_they_occur(spark, texts):
     assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in found} == expected
 
 
+def edged_rows(count):
+    """Made-up texts that share a passage with different words around it."""
+    luck = random.Random(8)
+    return [(1000 + i, f"{' '.join(luck.choices(VOCABULARY, k=12))} {'shared passage ' * 2 + 'of all these texts ' * 3}"
+             f"{' '.join(luck.choices(VOCABULARY, k=12))}") for i in range(count)]
+
+
+def test_no_anchor_decides_the_size_of_a_bucket():
+    def largest(rows, hot):
+        sizes, batch = Counter(), pa.record_batch([[i for i, _ in rows], [t for _, t in rows]], ["doc_id", "text"])
+        for dealt in substrings._deal(64, hot, iter([batch])):
+            for row in dealt.to_pylist():
+                if row["doc_id"] is None:
+                    sizes[row["bucket"]] += sum(len(zstandard.decompress(row[c])) for c in ("bytes", "starts"))
+        return max(sizes.values()), sum(sizes.values())
+
+    none = np.zeros(0, np.uint64)
+    for repeated in ("-", "ab", "made-up period "):
+        assert largest([(1, repeated * 20_000)], none)[1] < 10_000
+    rows = edged_rows(2000)
+    batch = pa.record_batch([[i for i, _ in rows], [t for _, t in rows]], ["doc_id", "text"])
+    weights = pa.Table.from_batches(substrings._weigh(iter([batch]))).to_pandas()
+    hot = weights.anchor[weights["size"] > 10_000].to_numpy().view(np.uint64)
+    size, total = largest(rows, hot)
+    assert len(hot) and size < 3 * total / 64
+    assert largest(rows, none)[0] > 5 * largest(rows, none)[1] / 64
+
+
 def test_repeated_passages_match_a_search_of_all_strings(texts, monkeypatch):
+    monkeypatch.setattr(substrings, "SAMPLED", 1)  # with so small buckets some anchors are too large for one
     monkeypatch.setattr(substrings, "CHUNK_BYTES", 700)  # several chunks, and texts longer than one
     monkeypatch.setattr(substrings, "BUCKET_BYTES", 2000)
-    rows = [*made_up_rows(60), (300, "ab" * 900), (301, "x" + "ab" * 40), (302, "c" * 2000), (303, "c" * 49), (304, "c" * 50)]
+    rows = [*made_up_rows(60), (300, "ab" * 900), (301, "x" + "ab" * 40), (302, "c" * 2000), (303, "c" * 49), (304, "c" * 50),
+            (305, "a longer period than one string has, made up for this test; " * 9 + "c" * 70),
+            (306, "start a longer period than one string has, made up for this test; " * 9), *edged_rows(60)]
     seen, expected = set(), {}
     for doc_id, text in rows:
         own, gone = (text or "").encode(), set()

@@ -3,7 +3,8 @@
 Every 50-byte string has an anchor: of its 16-byte pieces, the one with the least
 hash.  Equal strings have equal anchors, so strings are dealt to buckets by anchor
 and compared only there.  Neighbouring strings with one anchor travel together as
-one segment.  In a bucket the strings are suffixes that a merge sort brings
+one segment.  Anchors that would bring too much text into one bucket are found in a
+sample first; their strings are dealt singly, by all of their bytes.  In a bucket the strings are suffixes that a merge sort brings
 together.  It compares two of them in a few steps: prefix hashes and a binary
 search give the length that they have in common, and the next byte decides.
 Strings that look equal are compared byte by byte before anything is removed.
@@ -30,6 +31,8 @@ ANCHOR_BYTES = 16
 # 100 times as much memory.
 CHUNK_BYTES = 1 << 20
 BUCKET_BYTES = 1 << 19
+# Anchors are weighed in one of so many documents.
+SAMPLED = 32
 _BASE = 0x9E3779B97F4A7C15
 _PLACE_BITS = 24
 
@@ -177,10 +180,82 @@ def _joined(starts: np.ndarray, ends: np.ndarray, docs: np.ndarray) -> pa.Record
     return pa.record_batch([pa.array(docs[first]), pa.array(starts[first]), pa.array(ends)], ["doc_id", "start", "end"])
 
 
-_DEALT = "bucket long, doc_ids binary, starts binary, lengths binary, bytes binary, doc_id long, start long, end long"
+def _records(text: Suffixes, chunk: list[tuple[int, int, bytes]], hot: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(start, length, anchor, doc, place, content hash) of a chunk's segments.
+
+    Segments under a hot anchor, and those that a document repeats, come as single
+    strings.  For a hot anchor the string's own hash takes the anchor's place.
+    """
+    ends = np.cumsum([len(x[2]) for x in chunk])
+    start, length, anchor = _segments(text, ends)
+    docs = np.array([x[0] for x in chunk])
+    doc, content = docs[np.searchsorted(ends, start, "right")], text.hashes(start, length)
+    order = np.lexsort((doc, length, content))
+    again = np.flatnonzero((np.diff(content[order]) == 0) & (np.diff(length[order]) == 0) & (np.diff(doc[order]) == 0))
+    single = np.isin(content, content[order[again]]) | np.isin(anchor, hot)
+    counts = np.where(single, length - MATCH_BYTES + 1, 1)
+    start, length, anchor = _ranges(start, counts), np.repeat(np.where(single, MATCH_BYTES, length), counts), np.repeat(
+        anchor, counts)
+    content = text.hashes(start, length)
+    anchor = np.where(np.isin(anchor, hot), _mixed(content), anchor)
+    part = np.searchsorted(ends, start, "right")
+    place = start - np.r_[0, ends[:-1]][part] + np.array([x[1] for x in chunk])[part]
+    return start, length, anchor, docs[part], place, content
+
+
+def _reduced(text: Suffixes, records: tuple[np.ndarray, ...]) -> tuple[tuple[np.ndarray, ...], pa.RecordBatch]:
+    """What has to be sent of a chunk's records, and the spans that a lesser document of the chunk settles.
+
+    Sent are (start, length, anchor, doc, place, reach).  A string that its document
+    repeats is sent once, followed by its other places with length 0.  Places that
+    touch are one, and `reach` is how many bytes they cover.
+    """
+    start, length, anchor, doc, place, content = records
+    order = np.lexsort((place, doc, length, content))
+    start, length, anchor, doc, place, content = (x[order] for x in records)
+    new = np.r_[True, (content[1:] != content[:-1]) | (length[1:] != length[:-1])][:len(start)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    other = np.flatnonzero(~new)
+    equal = np.zeros(len(start), bool)
+    equal[other] = text.same(start[other], start[first[other]], length[other])
+    later = equal & (doc != doc[first])
+    spans = _joined(place[later], place[later] + length[later], doc[later])
+    twin = equal & ~later & (length == MATCH_BYTES)
+    joined = twin & np.r_[False, (equal | new)[:-1] & (place[1:] <= place[:-1] + MATCH_BYTES)][:len(start)]
+    sent = np.flatnonzero(~later & ~joined)
+    last = np.maximum.accumulate(np.where(~later, np.arange(len(start)), 0))
+    last = last[np.r_[sent[1:] - 1, len(start) - 1]] if len(sent) else sent
+    reach = place[last] + length[last] - place[sent]
+    # A string whose hash is another's stands between that one and its places: bring those together again.
+    follows = twin[sent]
+    apart = np.argsort(np.where(follows | new[sent], first[sent], len(start) + sent), kind="stable")
+    sent, reach, follows = sent[apart], reach[apart], follows[apart]
+    return (start[sent], np.where(follows, 0, length[sent]), anchor[sent], doc[sent], place[sent], reach), spans
+
+
+def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(anchor, size): the bytes that each anchor's bucket gets from these documents."""
+    for chunk in _chunks(batches):
+        text = Suffixes(np.frombuffer(b"".join(x[2] for x in chunk), np.uint8))
+        (_, length, anchor, *_), _ = _reduced(text, _records(text, chunk, np.zeros(0, np.uint64)))
+        found, number = np.unique(anchor, return_inverse=True)
+        size = np.bincount(number, np.maximum(length, 16), len(found)).astype(np.int64)
+        yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(size)], ["anchor", "size"])
+
+
+def hot_anchors(docs: DataFrame) -> np.ndarray:
+    """Anchors that would bring more text into their bucket than is planned for one."""
+    sizes = docs.sample(1 / SAMPLED, seed=1).mapInArrow(_weigh, "anchor long, size long").groupBy("anchor").agg(
+        F.sum("size").alias("size"))
+    return np.array([r.anchor for r in sizes.where(F.col("size") * SAMPLED > BUCKET_BYTES).select("anchor").collect()],
+                    np.int64).view(np.uint64)
+
+
+_DEALT = ("bucket long, doc_ids binary, starts binary, lengths binary, reaches binary, bytes binary, doc_id long, "
+          "start long, end long")
 
 
-def _deal(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal(buckets: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments by bucket, and spans that a document of the same chunk already settles.
 
     Of equal segments in a chunk only those of the least document go on, so a passage
@@ -191,35 +266,21 @@ def _deal(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     pack = zstandard.ZstdCompressor(3).compress
     for chunk in _chunks(batches):
         data = np.frombuffer(b"".join(x[2] for x in chunk), np.uint8)
-        ends = np.cumsum([len(x[2]) for x in chunk])
         text = Suffixes(data)
-        start, length, anchor = _segments(text, ends)
-        part = np.searchsorted(ends, start, "right")
-        doc = np.array([x[0] for x in chunk])[part]
-        place = start - np.r_[0, ends[:-1]][part] + np.array([x[1] for x in chunk])[part]
-        content = text.hashes(start, length)
-        order = np.lexsort((place, doc, length, content))
-        start, length, anchor, doc, place, content = (x[order] for x in (start, length, anchor, doc, place, content))
-        new = np.r_[True, (content[1:] != content[:-1]) | (length[1:] != length[:-1])]
-        first = np.flatnonzero(new)[np.cumsum(new) - 1]
-        later = np.flatnonzero(doc != doc[first])
-        later = later[text.same(start[later], start[first[later]], length[later])]
-        spans = _joined(place[later], place[later] + length[later], doc[later])
+        (start, length, anchor, doc, place, reach), spans = _reduced(text, _records(text, chunk, hot))
         if spans.num_rows:
-            empty = [pa.nulls(spans.num_rows, pa.binary())] * 4
+            empty = [pa.nulls(spans.num_rows, pa.binary())] * 5
             yield pa.record_batch([pc.bit_wise_and(spans["doc_id"], (1 << 62) - 1), *empty, *spans.columns], schema=schema)
-        sent = np.ones(len(start), bool)
-        sent[later] = False
         bucket = (anchor % np.uint64(buckets)).astype(np.int64)
-        sent = np.flatnonzero(sent)[np.argsort(bucket[sent], kind="stable")]
+        sent = np.argsort(bucket, kind="stable")
         cuts = np.flatnonzero(np.r_[True, np.diff(bucket[sent]) != 0, True]) if len(sent) else [0]
         rows = []
         for a, b in zip(cuts[:-1], cuts[1:]):
             own = sent[a:b]
             rows.append((int(bucket[own[0]]), doc[own].tobytes(), place[own].tobytes(), length[own].astype(np.uint8).tobytes(),
-                         data[_ranges(start[own], length[own])].tobytes()))
+                         reach[own].astype(np.uint32).tobytes(), data[_ranges(start[own], length[own])].tobytes()))
         if rows:
-            columns = [pa.array([r[0] for r in rows]), *[pa.array([pack(r[i]) for r in rows]) for i in range(1, 5)]]
+            columns = [pa.array([r[0] for r in rows]), *[pa.array([pack(r[i]) for r in rows]) for i in range(1, 6)]]
             yield pa.record_batch([*columns, *[pa.nulls(len(rows), pa.int64())] * 3], schema=schema)
 
 
@@ -230,14 +291,19 @@ def _settle(rows: pa.Table) -> pa.Table:
     if not rows.num_rows:
         return settled
     unpack = zstandard.ZstdDecompressor().decompress
-    doc, place, length, data = (np.frombuffer(b"".join(unpack(x) for x in rows[name].to_pylist()), kind) for name, kind in (
-        ("doc_ids", np.int64), ("starts", np.int64), ("lengths", np.uint8), ("bytes", np.uint8)))
-    length = length.astype(np.int64)
-    counts = length - MATCH_BYTES + 1
+    doc, place, length, reach, data = (np.frombuffer(b"".join(unpack(x) for x in rows[name].to_pylist()), kind) for name, kind in (
+        ("doc_ids", np.int64), ("starts", np.int64), ("lengths", np.uint8), ("reaches", np.uint32),
+        ("bytes", np.uint8)))
+    length, reach = length.astype(np.int64), reach.astype(np.int64)
+    counts = np.maximum(length - MATCH_BYTES + 1, 0)
     starts = _ranges(np.cumsum(length) - length, counts)
     docs, places = np.repeat(doc, counts), _ranges(place, counts)
     found = earliest_holders(data, starts, docs) < docs
-    spans = _joined(places[found], places[found] + MATCH_BYTES, docs[found])
+    ends = places + MATCH_BYTES + np.repeat(reach - length, counts)
+    more = np.flatnonzero(length == 0)  # further places of the string before them
+    more = more[found[np.cumsum(counts)[more] - 1]]
+    spans = _joined(np.r_[places[found], place[more]], np.r_[ends[found], place[more] + reach[more]],
+                    np.r_[docs[found], doc[more]])
     return pa.concat_tables([settled, pa.Table.from_batches([spans])])
 
 
@@ -246,7 +312,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
-    dealt = docs.mapInArrow(functools.partial(_deal, buckets), _DEALT)
+    dealt = docs.mapInArrow(functools.partial(_deal, buckets, hot_anchors(docs)), _DEALT)
     spans = dealt.groupBy(F.pmod("bucket", F.lit(buckets)).alias("number")).applyInArrow(
         _settle, "doc_id long, start long, end long")
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
