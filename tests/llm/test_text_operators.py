@@ -65,7 +65,7 @@ def test_repeated_lines_match_a_comparison_of_all_lines(texts):
     for doc_id, text in rows:
         for number, line in enumerate((text or "").split("\n")):
             words = [w for w in re.split("[ \t-\r]+", line.lower()) if w]
-            if len(words) >= 5:
+            if words:
                 own = set(words)
                 if any(len(own & other) >= 0.8 * len(own | other) - 1e-9 for other in seen):
                     expected.add((doc_id, number))
@@ -82,6 +82,12 @@ def test_removed_lines_leave_the_rest_of_the_text(texts):
     assert found[2].n_lines_removed == 1
 
 
+def test_short_lines_and_lines_without_spaces_are_removed_too(texts):
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(texts(
+        [(1, "Read more\n\n同じ行がもう一度出ます。\nown"), (2, "read more\n\n同じ行がもう一度出ます。\nother")])).collect()}
+    assert found == {1: "Read more\n\n同じ行がもう一度出ます。\nown", 2: "\nother"}
+
+
 def test_benchmark_windows_are_found_wherever_they_occur(spark, texts):
     rows, luck = made_up_rows(80), random.Random(3)
     items = [(i, " ".join(luck.choices(VOCABULARY, k=n))) for i, n in enumerate((40, 13, 14, 3, 1, 20))] + [(9, None)]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.tables import small_side, stored
 
 MIN_SIMILARITY = 0.8
-MIN_WORDS = 5
 # Word counts are kept per hash bucket.  Buckets only set the order in which words are joined: that changes how
 # many candidates there are, never which pairs are found.
 RARITY_BUCKETS = 1 << 14
@@ -23,14 +22,14 @@ _BLANKS = "\t\x0b\x0c\r"
 _LEVEL_BITS = 6
 
 
-def _line_words(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, line_no, words): the distinct lower-case words of every line with enough words."""
+def _line_words(docs: DataFrame) -> DataFrame:
+    """(doc_id, line_no, words): the distinct lower-case words of every line that has any."""
     text = F.lower("text")
     for blank in _BLANKS:
         text = F.replace(text, F.lit(blank), F.lit(" "))
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.transform(
         F.split(text, "\n"), lambda line: F.array_remove(F.split(line, " "), ""))).alias("line_no", "words"))
-    return lines.where(F.size("words") >= min_words).select("doc_id", "line_no", F.array_distinct("words").alias("words"))
+    return lines.where(F.size("words") > 0).select("doc_id", "line_no", F.array_distinct("words").alias("words"))
 
 
 def _bucket(word: Column) -> Column:
@@ -68,14 +67,14 @@ def _may_be_near(similarity: float) -> Column:
                 "y.size") - 2 * needed))
 
 
-def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(doc_id, line_no): lines whose word set has the given Jaccard similarity with that of an earlier line.
 
-    Lines are ordered by doc_id, then line number from 0.  Lines of fewer than
-    `min_words` words are left alone.
+    Lines are ordered by doc_id, then line number from 0.  Lines without a
+    word are left alone.
     """
     line = ["doc_id", "line_no"]
-    words = _line_words(docs, min_words)
+    words = _line_words(docs)
     hashed = words.select(*line, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     prefix_size = F.size("words") - F.ceil(F.size("words") * similarity - 1e-9).cast("int") + 1
     signature = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
@@ -99,7 +98,7 @@ def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY, min_word
     meeting = stored(light.alias("x").join(light.alias("y"), _may_be_near(similarity) & other, "left_semi"), "meeting-lines")
     paired = stored(meeting.select(*line).distinct(), "paired-lines")
     some = docs.join(small_side(stored(paired.select("doc_id").distinct(), "paired-documents")), "doc_id", "left_semi")
-    whole = stored(_line_words(some, min_words).join(small_side(paired), line, "left_semi").select(
+    whole = stored(_line_words(some).join(small_side(paired), line, "left_semi").select(
         *line, F.array_join("words", " ").alias("whole")), "paired-words")
     full = stored(meeting.join(small_side(whole), line), "line-entries")
     earlier = F.struct("y.doc_id", "y.line_no") < F.struct("x.doc_id", "x.line_no")
@@ -110,15 +109,14 @@ def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY, min_word
     return copied.select(*line).unionByName(similar)
 
 
-def without_repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY,
-                           min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
     """`docs` with repeated lines cut from `text`, plus n_lines_removed.
 
     The first of all similar lines stays, with the rest of every text.  A text of
     which every line is removed becomes empty, and its row stays.  Null texts stay
     null, and rows without a doc_id stay as they are.
     """
-    gone = stored(repeated_lines(docs, similarity, min_words).groupBy("doc_id").agg(
+    gone = stored(repeated_lines(docs, similarity).groupBy("doc_id").agg(
         F.collect_list("line_no").alias("_gone")), "removed-lines")
     found = docs.join(small_side(gone), "doc_id", "left").withColumn("_lines", F.split("text", "\n"))
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
