@@ -117,6 +117,13 @@ def test_benchmark_windows_are_found_wherever_they_occur(spark, texts):
     assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in found} == expected
 
 
+def test_repeated_rows_with_benchmark_text_stay_as_many(spark, texts):
+    text = " ".join(VOCABULARY[:20])
+    benchmark = spark.createDataFrame([(1, text)], "item_id long, text string")
+    found = decontaminate.contamination(texts([(1, text)] * 3 + [(2, "other")]), benchmark).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_hit) for r in found) == [(1, 20, 20)] * 3 + [(2, 1, 0)]
+
+
 def edged_rows(count):
     """Made-up texts that share a passage with different words around it."""
     luck = random.Random(8)

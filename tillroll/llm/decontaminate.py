@@ -88,13 +88,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     lists the items found (as strings, sorted), and a document is contaminated if
     at least `min_hit_share` of its words are hit.  A null text has no words.  A
     document without an id is counted but never matched.  Items without an id hit
-    words but are not listed.  An empty benchmark contaminates nothing.
+    words but are not listed.  An empty benchmark contaminates nothing.  Repeated
+    rows stay, each with the same result; if their texts differ, the hits are those
+    of the text with the most.
     """
     hits = window_hits(docs, benchmark, window_words)
     covered = F.size(F.array_distinct(F.flatten(F.transform(
         "hits", lambda x: F.sequence(x["at"], x["at"] + x["size"] - 1)))))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda x: x["item_ids"]))))
-    found = stored(hits.select("doc_id", covered.cast("long").alias("n_hit"), items.alias("item_ids")), "hits")
+    found = stored(hits.groupBy("doc_id").agg(F.max(F.struct(
+        covered.cast("long").alias("n_hit"), items.alias("item_ids"))).alias("most")).select("doc_id", "most.*"), "hits")
     sized = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return sized.join(small_side(found), "doc_id", "left").select(
