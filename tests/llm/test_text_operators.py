@@ -216,6 +216,16 @@ def test_token_store_finds_every_document_by_key(texts, tokenizer, tmp_path):
     assert all(s.get(987654321) is None for s in shards)
 
 
+def test_token_store_holds_repeated_rows_once_and_rejects_a_second_text(texts, tokenizer, tmp_path):
+    def write(rows, name):
+        return token_store.write_token_store(texts(rows), tokenizer("byte_bpe_50k.json"), str(tmp_path / name))
+
+    found = token_store.read_token_store(write([(1, "some text"), (2, "more"), (1, "some text")], "repeated")).collect()
+    assert sorted((r.doc_id, r.start, r.n_tokens) for r in found) == [(1, 0, 3), (2, 3, 2)]
+    with pytest.raises(Exception, match="doc_id 1 has more than one text"):
+        write([(1, "some text"), (1, "another text")], "two-texts")
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     luck = random.Random(4)
     sounds = {"aa": "ka lo mi re", "bb": "sch ung ein tz"}

@@ -159,14 +159,22 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, folder: str, id_type
     Documents are in ascending doc_id order within and across shards.  Only files
     in the manifest count: a task that runs twice leaves a file nobody reads.  A
     null text has only the end id; rows without a doc_id have no key and are left out.
+    Repeated rows are one document.  A doc_id with two different texts is an error,
+    since a key can only find one of them.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, shard, path = encoder(tokenizer_path, keeps_space=True).encode, None, f"{folder}/{uuid.uuid4().hex}.ids"
-        end = END_ID.to_bytes(4, "little")
+        end, last = END_ID.to_bytes(4, "little"), None
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 shard = shard or ShardWriter(path, id_type)
-                shard.add(doc_id, np.frombuffer(encode(text.as_py() or "") + end, "<u4"))
+                ids = encode(text.as_py() or "") + end
+                if shard.keys and shard.keys[-1] == doc_id:
+                    if ids != last:
+                        raise ValueError(f"doc_id {doc_id} has more than one text")
+                    continue
+                shard.add(doc_id, np.frombuffer(ids, "<u4"))
+                last = ids
         if shard:
             n_ids = shard.close()
             yield pa.record_batch([pa.array([shard.keys[0]]), pa.array([path]), pa.array([len(shard.keys)]),
