@@ -173,7 +173,7 @@ def test_repeated_passages_match_a_search_of_all_strings(texts, monkeypatch):
 
 
 def test_packing_places_every_token_once_without_gaps(texts, tokenizer):
-    rows = made_up_rows(80)
+    rows = [*made_up_rows(80), (90, "made up: a<|endoftext|>b <|startoftext|> c")]
     found = packing.pack_documents(texts(rows), tokenizer("word_bpe_49k.json"), 64).collect()
     from tokenizers import Tokenizer
     direct = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
@@ -206,7 +206,6 @@ def test_token_store_finds_every_document_by_key(texts, tokenizer, tmp_path):
     manifest = token_store.write_token_store(texts(rows), tokenizer("byte_bpe_50k.json"), str(tmp_path / "store"))
     shards = [token_store.Shard(r.path) for r in manifest.collect()]
     found, at = {r.doc_id: r for r in token_store.read_token_store(manifest).collect()}, 0
-    direct.encode_special_tokens = True
     for doc_id, text in sorted(rows):
         ids = np.array(direct.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
         held = [x for s in shards if (x := s.get(doc_id)) is not None]

@@ -26,6 +26,7 @@ class WordEncoder:
 
     `keeps_space`: the vocabulary glues a space to the word after it.  Otherwise
     the tokenizer drops white space and line ends separate words like spaces do.
+    A special token written out in a text gets its own id.
     """
 
     def __init__(self, path: str, keeps_space: bool):
@@ -33,7 +34,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.keeps_space = keeps_space
         self.known: dict[str, bytes] = {}
 
