@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (decontaminate, html_text, language, line_dedup, packing, quality_classifier, quality_rules,
-                          simhash, substrings, token_store)
+from tillroll.llm import (decontaminate, embedding_groups, filter_audit, html_text, language, line_dedup, packing,
+                          quality_classifier, quality_rules, simhash, substrings, token_store)
 from tillroll.session import read_table
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -90,3 +90,13 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document an earlier one already has, and the checksum of the rest."""
     found = substrings.without_repeated_passages(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near duplicates every embedding has under its label, and which one of each group stays."""
+    return embedding_groups.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes at every place in every order, per language."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
