@@ -28,7 +28,7 @@ MIN_DISTINCT_PERCENT = 80
 MAX_CAPITAL_PERCENT = 10
 
 # Texts that share a prefix are told apart by a longer one while they hold more than this.
-MAX_PREFIX_BYTES = 8 * 1024 * 1024
+MAX_PREFIX_BYTES = 1024 * 1024
 PARTITION_BYTES = 16 * 1024 * 1024
 FIRST_PREFIX = 16
 PREFIX_GROWTH = 8
