@@ -118,6 +118,27 @@ def _rule_counts(lines: DataFrame, datetime_rule: bool, missing_cols: list[str])
     return merged.agg(*[F.sum(c).alias(c) for c in base.columns])
 
 
+def rule_counts_by_week(lines: DataFrame) -> DataFrame:
+    """The counts behind the findings for each `week_label`; those of several weeks add up.
+
+    The lines have all columns of a stored POS line.  Lines that repeat each other have one
+    time and so one week, which makes the duplicate count of a week final.
+    """
+    base = lines.groupBy("week_label").agg(*rule_count_columns(lines.columns, True, list(REQUIRED_COLUMNS)))
+    per_key = lines.groupBy("week_label", *duplicate_key(lines.columns)).agg(F.count(F.lit(1)).alias("n"))
+    dups = per_key.where("n > 1").groupBy("week_label").agg(F.sum("n").alias("_dups"))
+    both = base.unionByName(dups, allowMissingColumns=True)
+    return both.groupBy("week_label").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in both.columns if c != "week_label"])
+
+
+def findings_of_weeks(counts: DataFrame) -> DataFrame:
+    """The findings over all weeks in `counts`, as `rule_counts_by_week` gives them."""
+    names = [c for c in counts.columns if c.startswith("_")]
+    columns = [*REQUIRED_COLUMNS, *NEGATIVE_CHECKED]
+    return findings_from_counts(counts.agg(*[F.sum(c).alias(c) for c in names]), columns, True,
+                                list(REQUIRED_COLUMNS), True)
+
+
 def findings_from_counts(counts: DataFrame, lines_columns: list[str], datetime_rule: bool,
                           missing_cols: list[str], has_dups_rule: bool) -> DataFrame:
     items = []

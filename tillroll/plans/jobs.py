@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import with_time_fields, with_week_label
 from tillroll.operators import assortment, cleaning, enrich, kpis, outliers, quality, trends, weeks
 from tillroll.plans import report as rpt
+from tillroll.plans import updates
 from tillroll.session import read_table, run_dir
 from tillroll.sources import exports, tables
 
@@ -358,6 +359,20 @@ def weekly_report_csv(spark, tables_dir):
                                    schemas=schemas)
 
 
+def update_weekly_reports(spark, tables_dir, fact_dir: str = "", report_dir: str = "", until: str = DEFAULT_SINCE):
+    """Takes the lines in as two loads, those loaded up to `until` and the rest, and returns the stored reports.
+
+    Fact table and reports last in the folders named, and start empty in new ones.
+    """
+    run = run_dir(spark, "weekly_updates")
+    fact_dir, report_dir = fact_dir or f"{run}/fact", report_dir or f"{run}/report"
+    lines = read_table(spark, tables_dir, "pos_lines")
+    late = F.col("loaded_at") > F.lit(until).cast("timestamp_ntz")
+    for load in (lines.where(~late), lines.where(late)):
+        updates.update_weekly_reports(load, fact_dir, report_dir)
+    return updates.stored_reports(spark, report_dir)
+
+
 def report_manifest(spark, tables_dir, generated_at: str = DEFAULT_GENERATED_AT, input_path: str = "pos_lines",
                     notes: str = ""):
     week_lines, week = _latest_week_lines(spark, tables_dir)
