@@ -51,3 +51,14 @@ def test_missing_transaction_id_switches_duplicate_rule_off(spark):
     df = frame(spark, rows).drop("transaction_id", "discount_yen")
     assert _found(quality.quality_report(df)) == [("INFO", "ok", 0)]
     assert quality.release_verdict(quality.quality_report(df)).first().verdict == "release"
+
+
+@pytest.mark.parametrize("bits", [1, 7, 40_000])
+def test_every_repeated_key_passes_the_bitmap(spark, bits):
+    rows = [line(i, f"2026-01-05 10:{i % 50:02d}:00", txn=f"T{i % 90}", product=["P1", None][i % 2]) for i in range(400)]
+    rows += [line(1000 + i, None, txn=None) for i in range(3)] + [line(2000, "2026-01-06 10:00:00", txn="alone")]
+    key = ["transaction_id", "datetime", "product_code"]
+    found = quality.possible_repeats(frame(spark, rows).repartition(3), key, bits)
+    assert quality.duplicate_line_count(found).first()[0] == quality.duplicate_line_count(frame(spark, rows)).first()[0]
+    if bits == 40_000:  # with room in the bitmap, a key that stands alone is sorted out
+        assert found.where("transaction_id = 'alone'").count() == 0

@@ -1,10 +1,16 @@
 """Streams over small landed loads, with a restart and late lines, equal the batch result."""
 
+import os
+from datetime import date
+
+import pytest
+
 from tests.conftest import assert_same_rows
 from tests.rows import frame, line
 from tillroll.functions.columns import with_time_fields
 from tillroll.operators import kpis, quality
 from tillroll.session import run_dir
+from tillroll.streaming import batches
 from tillroll.streaming import kpis as sk
 from tillroll.streaming import quality as sq
 from tillroll.streaming.sources import pos_line_stream
@@ -58,36 +64,57 @@ def test_quality_stream_equals_batch_report(spark):
     assert_same_rows(got.collect(), quality.quality_report(everything).collect())
 
 
-def _key_counts(spark, path):
-    from tillroll.streaming.upsert import read_partitioned
-
-    rows = read_partitioned(spark, path, "date", "date").collect()
-    return sorted(((r.transaction_id, str(r.date), r.n) for r in rows), key=str)
-
-
 def test_key_counts_add_up_and_a_replayed_batch_counts_nothing_twice(spark):
-    from datetime import date
-
-    from tillroll.streaming.upsert import add_into_partitions
-
     schema = "transaction_id STRING, date DATE, n BIGINT"
     path = f"{run_dir(spark, 'test_key_counts')}/keys"
-    first = spark.createDataFrame([("T1", date(2026, 1, 5), 2), (None, None, 1)], schema)
-    add_into_partitions(first, path, ["transaction_id"], "date", "n", 0)
-    add_into_partitions(first, path, ["transaction_id"], "date", "n", 0)  # the same batch again
-    assert _key_counts(spark, path) == sorted([("T1", "2026-01-05", 2), (None, "None", 1)], key=str)
-
-    second = spark.createDataFrame(
-        [("T1", date(2026, 1, 5), 1), ("T2", date(2026, 1, 6), 1), (None, None, 2)], schema
-    )
-    add_into_partitions(second, path, ["transaction_id"], "date", "n", 1)
-    expected = sorted([("T1", "2026-01-05", 3), ("T2", "2026-01-06", 1), (None, "None", 3)], key=str)
-    assert _key_counts(spark, path) == expected
-
-    # A replay that had reached only some days finishes the others and leaves the rest alone.
-    third = spark.createDataFrame([("T2", date(2026, 1, 6), 4), ("T3", date(2026, 1, 7), 1)], schema)
-    add_into_partitions(third.where("date = '2026-01-06'"), path, ["transaction_id"], "date", "n", 2)
-    add_into_partitions(third, path, ["transaction_id"], "date", "n", 2)
-    expected = sorted([("T1", "2026-01-05", 3), ("T2", "2026-01-06", 5), ("T3", "2026-01-07", 1),
-                       (None, "None", 3)], key=str)
-    assert _key_counts(spark, path) == expected
+    monday, tuesday, wednesday = date(2026, 1, 5), date(2026, 1, 6), date(2026, 1, 7)
+    # Lines with a repeated key after each batch: T1 twice; T1 3 times and null 3 times; T2 5 times more.
+    steps = [([("T1", monday, 2), (None, None, 1)], 2), ([("T1", monday, 1), ("T2", tuesday, 1), (None, None, 2)], 6),
+             ([("T2", tuesday, 4), ("T3", wednesday, 1)], 11)]
+    for batch_id, (rows, repeated) in enumerate(steps):
+        for _ in range(2):  # the second time is a replay
+            batches.add_key_counts(spark.createDataFrame(rows, schema), path, ["transaction_id"], batch_id)
+            assert batches.repeated_lines(spark, path) == repeated
+
+
+def test_a_batch_stopped_halfway_is_not_read_and_its_replay_completes_it(spark, monkeypatch):
+    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 3)
+    path, schema = f"{run_dir(spark, 'test_batches')}/table", "week STRING, total BIGINT"
+    totals = {}
+    for batch_id in range(8):
+        changed = {f"W{batch_id % 3}": batch_id, None: 10 * batch_id}
+        rows = spark.createDataFrame(list(changed.items()), schema)
+        batches.write_batch(rows, path, ["week"], batch_id)
+        # A stop before the write is complete leaves files without Spark's mark.
+        (folder,) = [n for n, b in batches.finished_folders(spark, path).items() if b == batch_id]
+        os.remove(f"{path}/{folder}/_SUCCESS")
+        if totals:
+            assert {r.week: r.total for r in batches.read_current(spark, path, ["week"]).collect()} == totals
+        batches.write_batch(rows, path, ["week"], batch_id)
+        totals |= changed
+        assert {r.week: r.total for r in batches.read_current(spark, path, ["week"]).collect()} == totals
+
+
+@pytest.mark.parametrize("start, read, keys", [
+    (sk.start_weekly_store_kpis, lambda s, t: sk.read_kpi_table(s, t, sk.STORE_KEYS), sk.STORE_KEYS),
+    (sk.start_dept_category_kpis, lambda s, t: sk.read_kpi_table(s, t, sk.DEPT_CATEGORY_KEYS), sk.DEPT_CATEGORY_KEYS)])
+def test_a_stream_that_dies_in_a_write_ends_equal_to_the_batch_result(spark, monkeypatch, start, read, keys):
+    run = run_dir(spark, "test_stream")
+    landing, table, ckpt = f"{run}/landing", f"{run}/table", f"{run}/ckpt"
+    frame(spark, FIRST).write.parquet(landing)
+    _run(start(pos_line_stream(spark, landing, 1), table, ckpt, NOW))
+    frame(spark, LATE).write.mode("append").parquet(landing)
+    real = sk.write_batch
+
+    def die_after_write(rows, path, keys, batch_id):
+        real(rows, path, keys, batch_id)
+        (folder,) = [n for n, b in batches.finished_folders(spark, path).items() if b == batch_id]
+        os.remove(f"{path}/{folder}/_SUCCESS")
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up for the test"):
+        patch.setattr(sk, "write_batch", die_after_write)
+        start(pos_line_stream(spark, landing, 1), table, ckpt, NOW).awaitTermination()
+    _run(start(pos_line_stream(spark, landing, 1), table, ckpt, NOW))
+    expected = kpis.kpis(with_time_fields(frame(spark, FIRST + LATE)), keys)
+    assert_same_rows(read(spark, table).collect(), expected.collect())

@@ -158,9 +158,7 @@ def check_cost_over_sales(spark, tables_dir):
 
 
 def check_duplicates(spark, tables_dir):
-    return quality.single_rule(
-        quality.quality_report(read_table(spark, tables_dir, "pos_lines")), ["possible_duplicates"]
-    )
+    return quality.check_duplicates(read_table(spark, tables_dir, "pos_lines"))
 
 
 def quality_gate(spark, tables_dir):

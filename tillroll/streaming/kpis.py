@@ -4,8 +4,8 @@ Each stream is a stateful aggregation of the exact partial sums (integers, so
 totals do not depend on batch boundaries) per report key.  The state holds one
 row per key, i.e. per week and store, week and category, or day: it grows with
 the calendar, not with the lines, so no watermark is needed and a line that
-arrives weeks late still updates its own week.  Every micro-batch upserts the
-keys it changed into a table partitioned by `week_label`.
+arrives weeks late still updates its own week.  Every micro-batch stores the new
+totals of the keys it changed, and the latest of each key make up the table.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from tillroll.functions.columns import KPI_COLUMNS, kpi_finals, kpi_partials, wi
 from tillroll.functions.sizing import checked_broadcast
 from tillroll.operators.enrich import assert_unique
 from tillroll.operators.kpis import rank_by_sales
+from tillroll.streaming.batches import read_current, write_batch
 from tillroll.streaming.settings import state_partitions
-from tillroll.streaming.upsert import read_partitioned, upsert_partitions
 
 WEEKLY_SUMMARY_KEYS = ["week_label"]
 STORE_KEYS = ["week_label", "store"]
@@ -43,21 +43,18 @@ def running_kpis(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def start_upsert_stream(rows: DataFrame, table_path: str, checkpoint: str, keys: Sequence[str],
-                        partition_col: str = "week_label", trigger: dict | None = None,
-                        prepare: Callable[[DataFrame], DataFrame] | None = None,
-                        refresh: Callable[[DataFrame], DataFrame] | None = None,
+                        trigger: dict | None = None, prepare: Callable[[DataFrame], DataFrame] | None = None,
                         name: str | None = None, partitions: int | None = None) -> StreamingQuery:
-    """Starts `rows` (a streaming aggregate) in update mode, upserting each batch.
+    """Starts `rows` (a streaming aggregate) in update mode, storing the changed totals of each batch.
 
     `trigger` takes `DataStreamWriter.trigger` arguments, e.g.
     `{"availableNow": True}` for a catch-up run or `{"processingTime": "1 minute"}`.
     `partitions` sets the number of state partitions of a new checkpoint.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = prepare(batch) if prepare is not None else batch
-        upsert_partitions(changed, table_path, keys, partition_col, refresh)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(prepare(batch) if prepare is not None else batch, table_path, keys, batch_id)
 
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
     if name:
         writer = writer.queryName(name)
     with state_partitions(rows.sparkSession, partitions):
@@ -84,18 +81,13 @@ def start_dept_category_kpis(lines: DataFrame, table_path: str, checkpoint: str,
 
 def start_store_ranking(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
                         partitions: int | None = None):
-    """Weekly store totals whose week partitions are re-ranked whenever they change.
-
-    A changed week is rewritten whole, so its ranks are recomputed over all
-    of its stored stores, never over the changed ones alone.
-    """
-    return start_upsert_stream(running_kpis(lines, STORE_KEYS), table_path, checkpoint, STORE_KEYS,
-                               trigger=trigger, refresh=rank_by_sales, partitions=partitions)
+    """Weekly store totals, which `read_store_ranking` ranks over all stores of a week as they then stand."""
+    return start_weekly_store_kpis(lines, table_path, checkpoint, trigger, partitions)
 
 
 def start_daily_kpis(lines: DataFrame, calendar: DataFrame, table_path: str, checkpoint: str,
                      trigger: dict | None = None, partitions: int | None = None):
-    """Daily KPIs with the calendar's holiday flag and name, upserted per changed day.
+    """Daily KPIs with the calendar's holiday flag and name, stored for each changed day.
 
     The calendar is a static dimension: it is checked for repeated dates once,
     and joined to each batch's changed days, which are few rows.
@@ -115,14 +107,13 @@ def start_daily_kpis(lines: DataFrame, calendar: DataFrame, table_path: str, che
             F.col("_cal_name").alias("holiday_name"),
         )
 
-    return start_upsert_stream(running_kpis(lines, DAILY_KEYS), table_path, checkpoint, ["date"],
+    return start_upsert_stream(running_kpis(lines, DAILY_KEYS), table_path, checkpoint, DAILY_KEYS,
                                trigger=trigger, prepare=with_calendar, partitions=partitions)
 
 
 def read_kpi_table(spark: SparkSession, table_path: str, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     """The stored table of a KPI stream, with its keys first."""
-    df = read_partitioned(spark, table_path, "week_label", "string")
-    return df.select(*keys, *KPI_COLUMNS, *extra)
+    return read_current(spark, table_path, keys).select(*keys, *KPI_COLUMNS, *extra)
 
 
 def read_daily_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -130,4 +121,4 @@ def read_daily_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_store_ranking(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_partitioned(spark, table_path, "week_label", "string").select(*STORE_RANKING_COLUMNS)
+    return rank_by_sales(read_current(spark, table_path, STORE_KEYS)).select(*STORE_RANKING_COLUMNS)

@@ -2,12 +2,12 @@
 
 Two streams share the source.  One keeps the summable rule counts (missing,
 negative and cost-over-sales counts, and the row total) as a single running
-row.  The other keeps a line count per duplicate key (transaction, time,
-product) in a key table partitioned by sale date, since a repeated key always
-falls on one date.  Those keys are as many as the lines, so that stream holds
-no streaming state: each micro-batch adds its own key counts into the days it
-touched.  The findings are read from both stored tables
-by the same rule logic as the batch report, so the two cannot drift apart.
+row.  The other finds lines that repeat a key (transaction, time, product).
+Those keys are as many as the lines, so they are no streaming state: each
+micro-batch stores the counts of its own keys by sale date and compares them with
+earlier batches of the same dates alone, since a repeated key falls on one date.
+The findings come from the same rule logic as the batch report, so the two
+cannot drift apart.
 """
 
 from __future__ import annotations
@@ -20,26 +20,25 @@ from tillroll.functions.columns import REQUIRED_COLUMNS
 from tillroll.operators.quality import (
     FINDINGS_SCHEMA,
     duplicate_key,
-    duplicates_from_key_counts,
     findings_from_counts,
     missing_required,
     rule_count_columns,
     schema_error,
 )
+from tillroll.streaming.batches import add_key_counts, has_batches, read_current, repeated_lines, write_batch
 from tillroll.streaming.settings import state_partitions
-from tillroll.streaming.upsert import add_into_partitions, overwrite_table, read_partitioned, table_exists
 
 
 def start_rule_counts(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
                       partitions: int | None = None) -> StreamingQuery:
     counts = lines.agg(*rule_count_columns(lines.columns, True, list(REQUIRED_COLUMNS)))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        overwrite_table(batch, table_path)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table_path, [], batch_id)
 
     writer = (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch).trigger(**(trigger or {"processingTime": "1 minute"}))
+        .foreachBatch(store).trigger(**(trigger or {"processingTime": "1 minute"}))
     )
     with state_partitions(lines.sparkSession, partitions):
         return writer.start()
@@ -52,14 +51,13 @@ def start_duplicate_keys(lines: DataFrame, table_path: str, checkpoint: str,
         return None
     key = duplicate_key(lines.columns)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         per_key = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-        dated = per_key.withColumn("date", F.to_date("datetime"))
-        add_into_partitions(dated, table_path, key, "date", "n", batch_id)
+        add_key_counts(per_key.withColumn("date", F.to_date("datetime")), table_path, key, batch_id)
 
     writer = (
         lines.select(*key).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch).trigger(**(trigger or {"processingTime": "1 minute"}))
+        .foreachBatch(store).trigger(**(trigger or {"processingTime": "1 minute"}))
     )
     return writer.start()
 
@@ -85,15 +83,11 @@ def current_findings(spark: SparkSession, columns: list[str], counts_path: str,
     if missing:
         return schema_error(spark, missing)
     required = list(REQUIRED_COLUMNS)
-    if not table_exists(spark, counts_path):
-        if table_exists(spark, keys_path):
+    has_dups = "transaction_id" in columns
+    if not has_batches(spark, counts_path):
+        if has_dups and repeated_lines(spark, keys_path):
             raise FileNotFoundError(f"the stream has read lines, but its rule counts are missing at {counts_path}")
         return spark.createDataFrame([("INFO", "ok", 0, "No finding.", "", 1)], FINDINGS_SCHEMA)
-    counts = spark.read.parquet(counts_path).withColumn("_dups", F.lit(0).cast("bigint"))
-    has_dups = "transaction_id" in columns
-    if has_dups and table_exists(spark, keys_path):
-        dups = duplicates_from_key_counts(read_partitioned(spark, keys_path, "date", "date"))
-        filler = [F.lit(0).cast("bigint").alias(c) for c in counts.columns if c != "_dups"]
-        both = counts.unionByName(dups.select(*filler, "_dups"))
-        counts = both.agg(*[F.sum(c).alias(c) for c in counts.columns])
+    repeated = repeated_lines(spark, keys_path) if has_dups else 0
+    counts = read_current(spark, counts_path, []).withColumn("_dups", F.lit(repeated).cast("bigint"))
     return findings_from_counts(counts, columns, True, required, has_dups)
