@@ -65,6 +65,34 @@ def margin_change_drivers(lines: DataFrame) -> DataFrame:
         F.when(comparable, mix_effect).alias("mix_effect"))
 
 
+def basket_kpis(lines: DataFrame) -> DataFrame:
+    """How many purchases each store had in a week and how large they were, and which of the two moved its sales.
+
+    The effects compare with the same store's calendar week before and add up to the change
+    in sales.  Lines are summed per receipt first, so counting receipts needs no second shuffle
+    of the lines.
+    """
+    present = lines.where("datetime is not null and store is not null and transaction_id is not null")
+    receipts = present.groupBy(week_start("datetime").alias("monday"), "store", "transaction_id").agg(
+        F.sum("sales_yen").alias("sales"), F.sum("qty").alias("units"))
+    weeks = receipts.groupBy("monday", "store").agg(
+        F.count(F.lit(1)).alias("receipts"), F.coalesce(F.sum("sales"), F.lit(0)).cast("double").alias("sales_yen"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("double").alias("qty")).withColumn(
+        "sales_per_receipt", F.col("sales_yen") / F.col("receipts"))
+    by_store = Window.partitionBy("store").orderBy("monday")
+    follows = F.lag("monday").over(by_store) == F.date_sub("monday", 7)
+
+    def before(column: str) -> Column:
+        return F.when(follows, F.lag(column).over(by_store))
+
+    return weeks.select(
+        week_label("monday").alias("week_label"), "store", "receipts", "sales_yen", "qty", "sales_per_receipt",
+        (F.col("qty") / F.col("receipts")).alias("units_per_receipt"),
+        F.when(F.col("qty") != 0, F.col("sales_yen") / F.col("qty")).alias("sales_per_unit"),
+        ((F.col("receipts") - before("receipts")) * before("sales_per_receipt")).alias("receipts_effect"),
+        (F.col("receipts") * (F.col("sales_per_receipt") - before("sales_per_receipt"))).alias("basket_effect"))
+
+
 def category_affinity(lines: DataFrame) -> DataFrame:
     """Pairs of categories with the baskets that hold both, and how far that is from chance (lift).
 

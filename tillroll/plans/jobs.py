@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import with_time_fields, with_week_label
-from tillroll.operators import assortment, cleaning, enrich, kpis, outliers, quality, trends, weeks
+from tillroll.operators import assortment, cleaning, enrich, kpis, matching, outliers, quality, sections, trends, weeks
 from tillroll.plans import report as rpt
 from tillroll.plans import updates
 from tillroll.session import read_table, run_dir
@@ -214,6 +214,15 @@ def parse_datetime(spark, tables_dir):
     return exports.parse_datetime(read_table(spark, tables_dir, "pos_exports"))
 
 
+def unreadable_cells(spark, tables_dir):
+    return exports.unreadable_cells(read_table(spark, tables_dir, "pos_exports"), read_table(spark, tables_dir, "column_map"))
+
+
+def match_hand_entries(spark, tables_dir):
+    return matching.match_hand_entries(*[read_table(spark, tables_dir, t) for t in (
+        "hand_entries", "store_master", "product_master")])
+
+
 def attach_calendar(spark, tables_dir):
     lines = enrich.attach_calendar(
         read_table(spark, tables_dir, "pos_lines"), read_table(spark, tables_dir, "holiday_calendar")
@@ -272,6 +281,10 @@ def category_summary_drift(spark, tables_dir):
     return trends.category_summary_drift(pos_lines(spark, tables_dir))
 
 
+def sales_level_shifts(spark, tables_dir):
+    return sections.level_shifts(read_table(spark, tables_dir, "section_days"))
+
+
 def rerun_weeks(spark, tables_dir, since: str = DEFAULT_SINCE):
     return trends.rerun_weeks(pos_lines(spark, tables_dir), since)
 
@@ -297,6 +310,16 @@ def weekly_report(spark, tables_dir, target: str = "", out_dir: str | None = Non
     return built.report
 
 
+def distribution_report(spark, tables_dir, target: str = "", out_dir: str | None = None):
+    """Writes the week's tables as they are handed out, all figures as text, and returns them as one."""
+    built = rpt.build_weekly_report(pos_lines(spark, tables_dir), target, DEFAULT_GENERATED_AT,
+                                    f"{tables_dir}/pos_lines.parquet")
+    built.report = built.report.cache()
+    handed_out = rpt.distribution_tables(built)
+    tables.write_week_tables(handed_out, out_dir or run_dir(spark, "distribution_report"), built.week.week_label)
+    return rpt.distribution_report(handed_out)
+
+
 def weekly_report_named_week(spark, tables_dir, target: str = DEFAULT_TARGET_WEEK):
     built, _ = _report_job(spark, pos_lines(spark, tables_dir), target, f"{tables_dir}/pos_lines.parquet")
     stores = rpt.grain_table(built.report, "store")
@@ -453,6 +476,10 @@ def margin_change_drivers(spark, tables_dir):
     return assortment.margin_change_drivers(read_table(spark, tables_dir, "pos_lines"))
 
 
+def basket_kpis(spark, tables_dir):
+    return assortment.basket_kpis(read_table(spark, tables_dir, "pos_lines"))
+
+
 def category_affinity(spark, tables_dir):
     return assortment.category_affinity(read_table(spark, tables_dir, "pos_lines"))
 

@@ -173,6 +173,24 @@ def read_pos(exports: DataFrame, column_map: DataFrame, source_system: str = DEF
     return type_pos_lines(map_columns(exports, column_mapping(column_map, source_system)))
 
 
+def unreadable_cells(exports: DataFrame, column_map: DataFrame,
+                     source_system: str = DEFAULT_SOURCE_SYSTEM) -> DataFrame:
+    """Every cell whose text `read_pos` can't read as the time, number or flag it should be.
+
+    One row per cell with its file, row, header and text as it came.  Empty and blank cells
+    hold nothing that could be lost.
+    """
+    headers = {canonical: actual for actual, canonical in column_mapping(column_map, source_system).items()
+               if actual in exports.columns}
+    parsers = {"datetime": parse_sale_time, **dict.fromkeys(INTEGER_MEASURES, parse_integer), "is_holiday": parse_flag}
+    cells = [F.when(F.col(headers[name]).rlike(r"(?U)\S") & parse(headers[name]).isNull(), F.struct(
+        F.lit(name).alias("column"), F.lit(headers[name]).alias("header"), F.col(headers[name]).alias("text")))
+        for name, parse in parsers.items() if name in headers]
+    lost = F.filter(F.array(*cells), lambda cell: cell.isNotNull())
+    return exports.select("export_row_id", "file_name", "sheet_row", F.explode(lost).alias("cell")).select(
+        "export_row_id", "file_name", F.col("sheet_row").cast("int"), "cell.*")
+
+
 def read_export_files(spark, path: str, fmt: str = "csv", encoding: str = "UTF-8") -> DataFrame:
     """Register export files as text columns under their own headers, with `file_name`.
 
