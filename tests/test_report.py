@@ -88,3 +88,26 @@ def test_csv_store_table_reads_back_with_its_header_and_values(spark):
     assert header.split(",") == expected.columns
     back = spark.read.schema(expected.schema).option("header", "true").csv(folder)
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in expected.collect()]
+
+
+def test_a_rerun_replaces_only_its_own_week(spark):
+    out = run_dir(spark, "test_rerun")
+
+    def report(rows, week):
+        built = rpt.build_weekly_report(with_time_fields(frame(spark, rows)), week, "2026-01-20 00:00:00", "made up")
+        tables.write_week_tables(built.tables(), out, built.week.week_label)
+
+    def stored(name, week):
+        return tables.read_week_table(spark, out, name).where(F.col("week_label") == week).collect()
+
+    rows = [line(1, "2026-01-05 10:00:00", store="A"), line(2, "2026-01-13 10:00:00", store="B")]
+    report(rows, "2026-W02")
+    report(rows, "2026-W03")
+    other = {name: stored(name, "2026-W03") for name in rpt.TABLE_NAMES}
+    assert all(other.values())
+    # On the rerun no line of the week has a store or a category any more.
+    report([line(1, "2026-01-05 10:00:00", store=None, cat=None, sales=900), rows[1]], "2026-W02")
+    assert stored("02_store", "2026-W02") == stored("03_dept_category", "2026-W02") == []
+    assert [r.sales_yen for r in stored("01_summary", "2026-W02")] == [900.0]
+    assert len(stored("04_trend_daily", "2026-W02")) == 1 and len(stored("00_readme", "2026-W02")) == 5
+    assert {name: stored(name, "2026-W03") for name in rpt.TABLE_NAMES} == other

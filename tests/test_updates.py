@@ -1,13 +1,15 @@
 """Weekly reports kept current load by load: which weeks are renewed, reruns, and stops in between."""
 
 import os
+from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows
+from tests.conftest import SF01, assert_same_rows
 from tests.rows import frame, line
 from tillroll.functions.columns import with_time_fields
-from tillroll.operators import quality
+from tillroll.operators import outliers, quality
 from tillroll.plans import report as rpt
 from tillroll.plans import updates
 from tillroll.session import run_dir
@@ -132,3 +134,24 @@ def test_empty_loads(spark, folders):
     assert updates.update_weekly_reports(frame(spark, []), fact, report) == []
     assert updates.update_weekly_reports(frame(spark, FIRST), fact, report) == ["2026-W02", "2026-W03"]
     assert {r.last_run for r in updates.stored_reports(spark, report).collect()} == {2}
+
+
+def test_fences_from_weekly_sketches_keep_the_rank_bound(spark, folders):
+    fact, _ = folders
+    lines = spark.read.parquet(f"{SF01}/pos_lines.parquet").dropDuplicates(["line_id"])
+    late = lines.loaded_at > F.lit("2026-03-01").cast("timestamp_ntz")
+    loads.add_load(lines.where(~late), fact)
+    updates.update_outlier_fences(spark, fact)
+    before = files(fact, "2025-W45")
+    loads.add_load(lines.where(late), fact)
+    fences = {(r.department, r.category): r for r in updates.update_outlier_fences(spark, fact).collect()}
+    assert before and files(fact, "2025-W45") == before
+    groups = lines.where("department is not null and category is not null and sales_yen is not null").groupBy(
+        "department", "category").agg(F.sort_array(F.collect_list("sales_yen")).alias("values")).collect()
+    assert len(groups) == len(fences)
+    for r in groups:
+        found, n = fences[r.department, r.category], len(r["values"])
+        assert found.lines == n
+        for share, value in ((0.25, found.q1_approx), (0.75, found.q3_approx)):
+            slack = max(1, n * outliers.RANK_ERROR_BOUND)
+            assert bisect_left(r["values"], value) - slack <= share * n <= bisect_right(r["values"], value) + slack

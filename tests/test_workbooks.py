@@ -1,9 +1,11 @@
 """The workbook reader on a small hand-built .xlsx (made up for the test)."""
 
+import os
 import zipfile
 
+from tests.conftest import assert_same_rows
 from tillroll.session import run_dir
-from tillroll.sources.workbooks import read_workbooks, sheet_rows
+from tillroll.sources.workbooks import load_new_workbooks, read_workbooks, sheet_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -56,3 +58,21 @@ def test_read_workbooks_types_cells_and_keeps_position(spark):
     assert (second.datetime.isoformat(), second.store, second.sales_yen) == ("2026-01-05T09:00:00", None, None)
     # The same serial in a 1904-based workbook is 1,462 days later.
     assert got[2].datetime.isoformat() == "2030-01-06T12:00:00"
+
+
+def test_a_second_run_reads_only_new_workbooks(spark):
+    run = run_dir(spark, "test_workbooks")
+    folder, table = f"{run}/inbox", f"{run}/lines"
+    os.makedirs(folder)
+    column_map = spark.createDataFrame(COLUMN_MAP, "source_system string, canonical string, actual string")
+    _xlsx(f"{folder}/store_a.xlsx")
+    counts = []
+    for new in ("store_b.xlsx", "store_c.xlsx", None):
+        query = load_new_workbooks(spark, folder, column_map, table, f"{run}/checkpoint", files_per_batch=1)
+        query.awaitTermination()
+        counts.append(sorted(r.file_name for r in spark.read.parquet(table).collect()))
+        if new:
+            _xlsx(f"{folder}/{new}")
+    assert counts == [[f"store_{x}.xlsx" for x in names for _ in range(2)] for names in ("a", "ab", "abc")]
+    expected = read_workbooks(spark, folder, column_map)
+    assert_same_rows(spark.read.parquet(table).select(*expected.columns).collect(), expected.collect())

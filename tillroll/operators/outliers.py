@@ -127,3 +127,24 @@ def category_outliers_approx(lines: DataFrame, k: int = KLL_K, fan_in: int = MER
         *KEYS, F.col("lines").cast("bigint"), "q1_approx", "q3_approx",
         F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),
     )
+
+
+def sketches_by_week(lines: DataFrame, k: int = KLL_K) -> DataFrame:
+    """A quantile sketch of line sales per week, department and category; those of several weeks can be merged."""
+    present = lines.where("department is not null and category is not null and sales_yen is not null")
+    return present.groupBy("week_label", *KEYS).agg(
+        F.kll_sketch_agg_double(F.col("sales_yen").cast("double"), F.lit(k)).alias("sketch"), F.count(F.lit(1)).alias("lines"))
+
+
+def fences_of_weeks(sketches: DataFrame) -> DataFrame:
+    """(department, category, lines, q1_approx, q3_approx, lower, upper) over all weeks in `sketches`.
+
+    The quartiles lie within RANK_ERROR_BOUND of the exact ones.  A task merges one sketch per
+    week, however many lines there are.
+    """
+    merged = sketches.groupBy(*KEYS).agg(F.kll_merge_agg_double("sketch").alias("sketch"), F.sum("lines").alias("lines"))
+    quartiles = F.kll_sketch_get_quantile_double("sketch", F.array(F.lit(0.25), F.lit(0.75)))
+    found = merged.select(*KEYS, "lines", quartiles.alias("q")).select(
+        *KEYS, "lines", F.col("q")[0].alias("q1_approx"), F.col("q")[1].alias("q3_approx"))
+    margin = F.lit(1.5) * (F.col("q3_approx") - F.col("q1_approx"))
+    return found.withColumns({"lower": F.col("q1_approx") - margin, "upper": F.col("q3_approx") + margin})

@@ -9,6 +9,8 @@ Jobs that store tables write below the session's shared checkpoint folder
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,11 @@ from tillroll.operators import assortment, cleaning, enrich, kpis, matching, out
 from tillroll.plans import report as rpt
 from tillroll.plans import updates
 from tillroll.session import read_table, run_dir
-from tillroll.sources import exports, tables
+from tillroll.sources import exports, loads, register_files, tables
 
 DEFAULT_TARGET_WEEK = "2026-W01"
 DEFAULT_SINCE = "2026-03-01 00:00:00"
+DEFAULT_FORECAST_FROM = "2025-12-01"
 DEFAULT_GENERATED_AT = "2026-04-01 09:00:00"
 
 
@@ -214,6 +217,14 @@ def parse_datetime(spark, tables_dir):
     return exports.parse_datetime(read_table(spark, tables_dir, "pos_exports"))
 
 
+def ingest_register_files(spark, tables_dir, table_dir: str = ""):
+    """Loads the register files that the stored table lacks and returns all that it holds."""
+    table_dir = table_dir or run_dir(spark, "register_files")
+    register_files.load_files(read_table(spark, tables_dir, "register_files"), read_table(spark, tables_dir, "header_names"),
+                              table_dir)
+    return register_files.read_records(spark, table_dir)
+
+
 def unreadable_cells(spark, tables_dir):
     return exports.unreadable_cells(read_table(spark, tables_dir, "pos_exports"), read_table(spark, tables_dir, "column_map"))
 
@@ -285,6 +296,11 @@ def sales_level_shifts(spark, tables_dir):
     return sections.level_shifts(read_table(spark, tables_dir, "section_days"))
 
 
+def sales_forecast(spark, tables_dir, first_date: str = DEFAULT_FORECAST_FROM):
+    return sections.forecast(read_table(spark, tables_dir, "section_days"), read_table(spark, tables_dir, "holiday_calendar"),
+                             date.fromisoformat(first_date))
+
+
 def rerun_weeks(spark, tables_dir, since: str = DEFAULT_SINCE):
     return trends.rerun_weeks(pos_lines(spark, tables_dir), since)
 
@@ -394,6 +410,17 @@ def update_weekly_reports(spark, tables_dir, fact_dir: str = "", report_dir: str
     return updates.stored_reports(spark, report_dir)
 
 
+def outlier_fences(spark, tables_dir, fact_dir: str = "", until: str = DEFAULT_SINCE):
+    """The usual range of line sales per category, renewed after each of two loads from the weeks it changed."""
+    fact_dir = fact_dir or run_dir(spark, "outlier_fences")
+    lines = read_table(spark, tables_dir, "pos_lines")
+    late = F.col("loaded_at") > F.lit(until).cast("timestamp_ntz")
+    for load in (lines.where(~late), lines.where(late)):
+        loads.add_load(load, fact_dir)
+        fences = updates.update_outlier_fences(spark, fact_dir)
+    return fences
+
+
 def report_manifest(spark, tables_dir, generated_at: str = DEFAULT_GENERATED_AT, input_path: str = "pos_lines",
                     notes: str = ""):
     week_lines, week = _latest_week_lines(spark, tables_dir)

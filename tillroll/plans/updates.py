@@ -7,12 +7,13 @@ run they cover, so an update that was stopped at any point is finished by the ne
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import quality
+from tillroll.functions.columns import with_week_label
+from tillroll.operators import outliers, quality
 from tillroll.plans import report as rpt
 from tillroll.sources import loads, tables
 from tillroll.streaming.sources import POS_LINE_SCHEMA
@@ -25,26 +26,45 @@ def _outdated(runs: Mapping[str | None, int], covered: Mapping[str | None, int])
     return {week: run for week, run in runs.items() if covered.get(week) != run}
 
 
-def update_check_counts(spark: SparkSession, fact_dir: str) -> DataFrame:
-    """The quality findings over all stored lines, reading only those of weeks with new lines.
+def renewed_weeks(spark: SparkSession, fact_dir: str, name: str,
+                  summarize: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """A stored table with a summary of each week's lines, brought up to date; None while there are no lines.
 
-    The counts behind the findings are stored per week and add up: lines that repeat each
-    other have the same time, and so the same week.
+    `summarize` turns lines into rows with a week_label.  It is given the lines of weeks that
+    have changed since the table last covered them, and only their folders are replaced.
     """
-    path, runs = f"{fact_dir}/check_counts", loads.last_runs(spark, fact_dir)
+    path, runs = f"{fact_dir}/{name}", loads.last_runs(spark, fact_dir)
     covered = {}
     if tables.table_exists(spark, path):
-        covered = {r[0]: r[1] for r in tables.read_week_folders(spark, path).select("week_label", "run").collect()}
+        covered = {r[0]: r[1] for r in tables.read_week_folders(spark, path).select("week_label", "run").distinct().collect()}
     changed = _outdated(runs, covered)
     if changed:
-        counts = quality.rule_counts_by_week(loads.read_lines(spark, fact_dir, list(changed)))
+        rows = summarize(loads.read_lines(spark, fact_dir, list(changed)))
         run = spark.createDataFrame(list(changed.items()), "_week string, run int")
-        counts = counts.join(F.broadcast(run), F.col("week_label").eqNullSafe(F.col("_week"))).drop("_week")
-        counts.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "week_label").parquet(path)
-    if not runs:
+        rows = rows.join(F.broadcast(run), F.col("week_label").eqNullSafe(F.col("_week"))).drop("_week")
+        rows.hint("rebalance", "week_label").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("week_label").parquet(path)
+    return tables.read_week_folders(spark, path) if runs else None
+
+
+def update_check_counts(spark: SparkSession, fact_dir: str) -> DataFrame:
+    """The quality findings over all stored lines, reading only those of weeks with new lines.
+
+    The counts behind the findings are stored per week and add up: lines that repeat each
+    other have the same time, and so the same week.
+    """
+    counts = renewed_weeks(spark, fact_dir, "check_counts", quality.rule_counts_by_week)
+    if counts is None:
         return quality.quality_report(spark.createDataFrame([], POS_LINE_SCHEMA))
-    return quality.findings_of_weeks(tables.read_week_folders(spark, path))
+    return quality.findings_of_weeks(counts)
+
+
+def update_outlier_fences(spark: SparkSession, fact_dir: str) -> DataFrame:
+    """The usual range of line sales per category over all stored lines, reading only weeks with new lines."""
+    sketches = renewed_weeks(spark, fact_dir, "sales_sketches", outliers.sketches_by_week)
+    if sketches is None:
+        sketches = outliers.sketches_by_week(with_week_label(spark.createDataFrame([], POS_LINE_SCHEMA)))
+    return outliers.fences_of_weeks(sketches)
 
 
 def stored_reports(spark: SparkSession, report_dir: str) -> DataFrame:

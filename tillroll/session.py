@@ -39,3 +39,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def finished_folders(spark: SparkSession, path: str) -> dict[str, int]:
+    """Folders below `path`, named `<kind>=<number>`, that Spark has marked as completely written."""
+    files = spark._jvm.org.apache.hadoop.fs
+    folder = files.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(folder):
+        return {}
+    names = [s.getPath().getName() for s in system.listStatus(folder) if s.isDirectory()]
+    return {n: int(n.split("=")[1]) for n in names if "=" in n and system.exists(files.Path(f"{path}/{n}/_SUCCESS"))}

@@ -24,7 +24,8 @@ from xml.etree import ElementTree as ET
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from tillroll.sources.exports import DEFAULT_SOURCE_SYSTEM, column_mapping, map_columns, type_pos_lines
@@ -136,19 +137,20 @@ def _workbook_batch(path: str, content: bytes, headers: list[str]) -> pa.RecordB
     return pa.RecordBatch.from_arrays(arrays, names=[*headers, "file_name", "sheet_row", "date1904"])
 
 
-def workbook_cells(spark: SparkSession, folder: str, headers: list[str]) -> DataFrame:
-    """Text cells under `headers` for every data row of every `.xlsx` in `folder`.
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def _workbook_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return (reader.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", "*.xlsx")
+            .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+
+
+def workbook_cells(files: DataFrame, headers: list[str]) -> DataFrame:
+    """Text cells under `headers` for every data row of every workbook in `files` (path, content).
 
     Besides the cells, each row carries its workbook's `file_name`, its
     `sheet_row` and `date1904`, the workbook's date system for serial times.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "content")
-    )
     schema = StructType(
         [StructField(h, StringType()) for h in headers]
         + [StructField("file_name", StringType()), StructField("sheet_row", IntegerType()),
@@ -166,9 +168,25 @@ def workbook_cells(spark: SparkSession, folder: str, headers: list[str]) -> Data
     return files.mapInArrow(parse, schema)
 
 
+def _typed(files: DataFrame, column_map: DataFrame, source_system: str) -> DataFrame:
+    mapping = column_mapping(column_map, source_system)
+    return type_pos_lines(map_columns(workbook_cells(files, sorted(mapping)), mapping), serial_1904="date1904")
+
+
 def read_workbooks(spark: SparkSession, folder: str, column_map: DataFrame,
                    source_system: str = DEFAULT_SOURCE_SYSTEM) -> DataFrame:
     """Typed canonical POS lines of every workbook, with `file_name` and `sheet_row`."""
-    mapping = column_mapping(column_map, source_system)
-    cells = workbook_cells(spark, folder, sorted(mapping))
-    return type_pos_lines(map_columns(cells, mapping), serial_1904="date1904")
+    return _typed(_workbook_files(spark.read, folder), column_map, source_system)
+
+
+def load_new_workbooks(spark: SparkSession, folder: str, column_map: DataFrame, table_path: str, checkpoint: str,
+                       source_system: str = DEFAULT_SOURCE_SYSTEM, files_per_batch: int = 1000,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Append the POS lines of workbooks that have arrived since the last run to the table at `table_path`.
+
+    The checkpoint remembers the files read, so each workbook is read once, and a run that
+    was stopped goes on where it was.  By default the query ends when no new file is left.
+    """
+    files = _workbook_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    return (_typed(files, column_map, source_system).writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start(table_path))

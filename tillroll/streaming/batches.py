@@ -14,21 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import finished_folders
+
 SNAPSHOT_EVERY = 100
 _BATCH = "_batch"
 
 
-def finished_folders(spark: SparkSession, path: str) -> dict[str, int]:
-    """Folders below `path`, named `<kind>=<batch>`, that Spark has marked as completely written."""
-    files = spark._jvm.org.apache.hadoop.fs
-    folder = files.Path(path)
-    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not system.exists(folder):
-        return {}
-    names = [s.getPath().getName() for s in system.listStatus(folder) if s.isDirectory()]
-    return {n: int(n.split("=")[1]) for n in names if "=" in n and system.exists(files.Path(f"{path}/{n}/_SUCCESS"))}
-
-
 def has_batches(spark: SparkSession, path: str) -> bool:
     return bool(finished_folders(spark, path))
 
