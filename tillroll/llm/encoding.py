@@ -18,9 +18,33 @@ MAX_REMEMBERED_WORDS = 600_000
 MAX_REMEMBERED_CHARS = 48
 
 _SPACES_IN_A_ROW = re.compile(r"\s\s")
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Marks that end a word; after a letter or digit they are a piece of their own.
+_END_MARKS = ".,;:!?"
 _encoders: dict[tuple[str, bool], "WordEncoder"] = {}
 
 
+class _Words(dict):
+    """Ids by word.  A new word is put together from known parts where the tokenizer would cut it anyway."""
+
+    def __init__(self, tokenizer, keeps_space: bool):
+        self.tokenizer, self.keeps_space = tokenizer, keeps_space
+
+    def __missing__(self, word: str) -> bytes:
+        core = word.rstrip(_END_MARKS)
+        if self.keeps_space and "\n" in word and word != "\n" and not _SPACES_IN_A_ROW.search(word):
+            ids = self["\n"].join([self[part] for part in word.split("\n")])
+        elif core != word and core[-1:].isalnum():
+            ids = self[core] + self[word[len(core):]]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(word) <= MAX_REMEMBERED_CHARS:
+            if len(self) >= MAX_REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer would.
 
@@ -33,34 +57,17 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
         self.keeps_space = keeps_space
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        self.known = _Words(Tokenizer.from_file(path), keeps_space)
 
     def encode(self, text: str) -> bytes:
         if self.keeps_space:
-            if _SPACES_IN_A_ROW.search(text):
-                return self._encode([text])[0]
-            first, *rest = text.split(" ")
+            # Longer white space stays inside the word around it, which is then encoded as it is.
+            first, *rest = _SINGLE_SPACE.split(text) if _SPACES_IN_A_ROW.search(text) else text.split(" ")
             words = [first, *[" " + w for w in rest]]
         else:
             words = text.replace("\n", " ").split(" ")
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        ids = dict(zip(new, self._encode(new)))
-        joined = b"".join([known[w] if w in known else ids[w] for w in words])
-        if len(known) + len(ids) > MAX_REMEMBERED_WORDS:
-            known.clear()
-        known.update((w, x) for w, x in ids.items() if len(w) <= MAX_REMEMBERED_CHARS)
-        return joined
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def encoder(path: str, keeps_space: bool) -> WordEncoder:
