@@ -267,6 +267,16 @@ def test_grades_follow_telling_words(spark):
     assert sum(right) >= 0.95 * len(right)
 
 
+def test_rated_documents_may_be_empty_or_null(spark):
+    rows = [(i, [None, "", "good text", "bad"][i % 4], i % 3, "x") for i in range(80)] + [(0, None, 0, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, grade int, _grade string")
+    ratings = docs.select("doc_id", "grade").unionByName(spark.createDataFrame([(None, 1), (1, None)], "doc_id long, grade int"))
+    for known in (ratings, ratings.where("doc_id % 4 < 2"), ratings.limit(0)):
+        found = quality_classifier.grade(docs, quality_classifier.learn_grades(docs, known, 3))
+        assert found.columns == [*docs.columns, "expected_grade", "top_probability", "kept"]
+        assert found.where("expected_grade between 0 and 2 and _grade = 'x'").count() == 81
+
+
 # A made-up page with the parts that surround an article.
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><p>Site, name</p></header>
 <nav><ul><li><a href=/>Home</a></ul></nav><div class="cookie-notice"><p>We use cookies, and more cookies, always.</p></div>

@@ -94,7 +94,11 @@ class GradeModel:
 
 def learn_grades(docs: DataFrame, ratings: DataFrame, n_grades: int,
                  max_training_docs: int = MAX_TRAINING_DOCS) -> GradeModel:
-    """A model from `ratings` (doc_id, grade) of `docs`.  Null grades and ids teach nothing."""
+    """A model from `ratings` (doc_id, grade) of `docs`.
+
+    Null grades and ids teach nothing.  Null and empty texts count as texts without words,
+    and a document that is rated or stored more than once counts each time.
+    """
     known = ratings.where(F.col("grade").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "grade")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_docs)
 
@@ -104,8 +108,10 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, n_grades: int,
             yield pa.record_batch([batch["grade"], found], ["grade", "buckets"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
-        F.col("grade").cast("int"), "text").mapInArrow(run, "grade int, buckets array<int>").toPandas()
-    return GradeModel.fit(list(rows["buckets"]), rows["grade"].to_numpy(np.int64), n_grades)
+        F.col("grade").cast("int"), "text").mapInArrow(run, "grade int, buckets array<int>").toArrow()
+    buckets = rows["buckets"].combine_chunks()
+    each = np.split(buckets.flatten().to_numpy(), np.cumsum(buckets.value_lengths().to_numpy())[:-1]) if rows.num_rows else []
+    return GradeModel.fit(each, rows["grade"].to_numpy().astype(np.int64), n_grades)
 
 
 def grade(docs: DataFrame, model: GradeModel) -> DataFrame:
@@ -121,6 +127,6 @@ def grade(docs: DataFrame, model: GradeModel) -> DataFrame:
         tails = np.array([own.tails(t) for t in texts]).reshape(len(texts), -1)
         return pd.DataFrame({"expected_grade": tails.sum(1), "top_probability": tails[:, -1]})
 
-    found = docs.withColumn("_grade", run("text"))
-    return found.withColumns({"expected_grade": F.col("_grade.expected_grade"), "top_probability": F.col(
-        "_grade.top_probability"), "kept": F.col("_grade.top_probability") >= MIN_TOP_PROBABILITY}).drop("_grade")
+    own = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("expected_grade", "top_probability", "kept")]
+    return docs.select(F.struct("*").alias("row"), run("text").alias("found")).select(
+        *own, "found.*", (F.col("found.top_probability") >= MIN_TOP_PROBABILITY).alias("kept"))
