@@ -10,16 +10,23 @@ from tillroll.session import run_dir
 # A broadcast of document ids or small lists stays under these bounds; beyond them the join shuffles.
 MAX_ROWS = 200_000
 MAX_BYTES = 16 * 1024 * 1024
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written once as Parquet and read back.
 
     Later steps read the stored rows instead of computing them again, and a lost
-    executor loses nothing, because the files lie in shared storage.
+    executor loses nothing, because the files lie in shared storage.  What the write
+    shuffled is removed from the executors' disks at once, since nothing reads it again.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    path, conf = run_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
