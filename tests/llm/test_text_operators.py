@@ -255,6 +255,18 @@ def test_quality_counts_and_unusual_texts(texts):
     assert not found[202].kept and not found[202].base_failed
 
 
+def test_quality_is_the_same_however_the_rows_are_dealt(texts):
+    docs = texts(made_up_rows(80))
+    first, second = (sorted(map(str, quality_rules.quality(d).collect())) for d in (docs, docs.repartition(7).sort("text")))
+    assert first == second
+
+
+def test_common_words_are_counted_exactly(texts):
+    words = Counter(w for _, t in made_up_rows(60) for w in re.findall(r"[^\W\d_]+", (t or "").lower()))
+    expected = sorted(words, key=lambda w: (-words[w], w.encode()))[:7]
+    assert {r.word for r in quality_rules.common_words(texts(made_up_rows(60)), 7).collect()} == set(expected)
+
+
 def test_grades_follow_telling_words(spark):
     luck = random.Random(6)
     telling = {0: "awful", 1: "meh", 2: "fine"}

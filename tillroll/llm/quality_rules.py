@@ -9,7 +9,7 @@ histogram that they cannot fill.  All steps are Spark's own expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import small_side, stored
@@ -18,7 +18,6 @@ MIN_WORDS = 10
 WINDOW_WORDS = 5
 MAX_REPEATED_PERCENT = 20
 COMMON_WORDS = 40
-TRACKED_WORDS = 10_000
 MIN_CHARS_TO_COMPARE = 100
 MIN_WORDS_TO_COMPARE = 50
 MAX_CHAR_DISTANCE = 0.2
@@ -67,9 +66,10 @@ def _words_by_doc(docs: DataFrame) -> DataFrame:
 
 
 def common_words(docs: DataFrame, count: int = COMMON_WORDS) -> DataFrame:
-    """(lang, word): each language's most used words, from a bounded sketch of all its texts."""
-    top = _words_by_doc(docs).groupBy("lang").agg(F.expr(f"approx_top_k(word, {count}, {TRACKED_WORDS})").alias("top"))
-    return top.select("lang", F.explode("top.item").alias("word"))
+    """(lang, word): each language's most used words over all its texts, the first in binary order of equals."""
+    uses = _words_by_doc(docs).groupBy("lang", "word").count()
+    order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    return uses.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("lang", "word")
 
 
 def _divergence(p: Column, q: Column) -> Column:
@@ -86,9 +86,10 @@ def _char_distances(counts: DataFrame) -> DataFrame:
     """`counts` with char_distance, from the shares of each kind of character and of letters."""
     kinds = range(len(_CHAR_KINDS) + 1)
     own = [F.col("kinds")[i] / F.col("n_chars") for i in kinds]
-    # The median document: odd ones with many symbols would pull a mean towards themselves.
+    # The median document: odd ones with many symbols would pull a mean towards themselves.  Shares are rounded, so
+    # that their counts stay few and the exact median is the same however the rows are dealt.
     usual = stored(counts.where(F.col("n_chars") >= MIN_CHARS_TO_COMPARE).groupBy("lang").agg(F.array(
-        *[F.percentile_approx(x, 0.5) for x in own]).alias("usual")), "usual-characters")
+        *[F.percentile(F.round(x, 4), 0.5) for x in own]).alias("usual")), "usual-characters")
     expected = [F.col("usual")[i] for i in kinds]
     bins = [*zip(own, expected), (1 - sum(own, F.lit(0.0)), 1 - sum(expected, F.lit(0.0)))]
     distance = _distance(sum((_divergence(p, q) for p, q in bins), F.lit(0.0)))
@@ -103,8 +104,8 @@ def _word_distances(docs: DataFrame) -> DataFrame:
         "doc_id", "lang", F.when(F.col("common"), F.col("word")).alias("word")).agg(
             F.count(F.lit(1)).alias("uses")), "word-uses")
     by_word = used.groupBy("lang", "word").agg(F.sum("uses").alias("uses"))
-    usual = stored(by_word.groupBy("lang").agg(F.sum("uses").alias("all"), F.map_from_entries(F.collect_list(F.struct(
-        F.coalesce("word", F.lit("")), "uses"))).alias("usual")), "usual-words")
+    usual = stored(by_word.groupBy("lang").agg(F.sum("uses").alias("all"), F.map_from_entries(F.sort_array(F.collect_list(F.struct(
+        F.coalesce("word", F.lit("")), "uses")))).alias("usual")), "usual-words")
     own = used.groupBy("doc_id", "lang").agg(F.sum("uses").alias("total"), F.map_from_entries(F.collect_list(F.struct(
         F.coalesce("word", F.lit("")), "uses"))).alias("own"))
 
@@ -123,7 +124,8 @@ def quality(docs: DataFrame) -> DataFrame:
     A document is compared with all documents of the same `lang`; those without one
     form a group of their own.  A null text has no words and fails the base rules.
     char_distance and word_distance are null where the text is too short to compare,
-    and then they keep the document.
+    and then they keep the document.  Rows repeated under one doc_id are judged together
+    by their words, and so are rows without one.
     """
     counts = _char_distances(stored(text_counts(docs), "text-counts"))
     words = _word_distances(docs).withColumnsRenamed({"doc_id": "_id", "lang": "_lang"})
