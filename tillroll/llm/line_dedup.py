@@ -20,6 +20,8 @@ RARITY_BUCKETS = 1 << 14
 # White space that separates words, beside the blank and the line end.
 _BLANKS = "\t\x0b\x0c\r"
 _LEVEL_BITS = 6
+# Lines meet in so many rounds, each for a part of the words, so that only one part is on the executors' disks at a time.
+ROUNDS = 3
 
 
 def _line_words(docs: DataFrame) -> DataFrame:
@@ -67,6 +69,16 @@ def _may_be_near(similarity: float) -> Column:
                 "y.size") - 2 * needed))
 
 
+def _met(entries: DataFrame, condition: Column, columns: list[str], name: str) -> DataFrame:
+    """The `columns` of entries x that have an entry y at the same word for which `condition` holds."""
+    found = None
+    for i in range(ROUNDS):
+        part = entries.where(F.pmod("word", F.lit(ROUNDS)) == i)
+        met = stored(part.alias("x").join(part.alias("y"), condition, "left_semi").select(*columns), name)
+        found = met if found is None else found.unionByName(met)
+    return found
+
+
 def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(doc_id, line_no): lines whose word set has the given Jaccard similarity with that of an earlier line.
 
@@ -95,17 +107,16 @@ def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataF
     light = sets.select(*line, "size", "signature", "prefix", F.posexplode("prefix").alias("place", "word")).withColumn(
         "before", F.when(F.col("place") > 0, F.col("prefix")[F.greatest(F.col("place") - 1, F.lit(0))]).otherwise(0)).drop("prefix")
     other = F.struct("x.doc_id", "x.line_no") != F.struct("y.doc_id", "y.line_no")
-    meeting = stored(light.alias("x").join(light.alias("y"), _may_be_near(similarity) & other, "left_semi"), "meeting-lines")
+    meeting = _met(light, _may_be_near(similarity) & other, light.columns, "meeting-lines")
     paired = stored(meeting.select(*line).distinct(), "paired-lines")
     some = docs.join(small_side(stored(paired.select("doc_id").distinct(), "paired-documents")), "doc_id", "left_semi")
     whole = stored(_line_words(some).join(small_side(paired), line, "left_semi").select(
         *line, F.array_join("words", " ").alias("whole")), "paired-words")
-    full = stored(meeting.join(small_side(whole), line), "line-entries")
+    full = meeting.join(small_side(whole), line)
     earlier = F.struct("y.doc_id", "y.line_no") < F.struct("x.doc_id", "x.line_no")
     alike = F.size(F.array_intersect(F.split("x.whole", " "), F.split("y.whole", " "))) >= _least_overlap(
         F.col("x.size"), F.col("y.size"), similarity)
-    similar = stored(full.alias("x").join(full.alias("y"), _may_be_near(similarity) & earlier & alike, "left_semi").select(
-        *line).distinct(), "similar-lines")
+    similar = _met(full, _may_be_near(similarity) & earlier & alike, line, "similar-lines").distinct()
     return copied.select(*line).unionByName(similar)
 
 
