@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -337,6 +338,20 @@ def test_broken_pages_do_not_fail(page):
     assert html_text.main_text(page) in ("", "deep", "<", "<p")
 
 
+@pytest.mark.parametrize("part", ["<b>made up<hr>", '<div class="ad-{}">made up', "<p>made up<i>"])
+def test_time_to_read_a_page_grows_with_its_length(part):
+    def seconds(parts):
+        page = "".join(part.format("".join(chr(97 + int(x)) for x in str(i))) for i in range(parts))
+        times = []
+        for _ in range(3):
+            start = time.process_time()
+            html_text.main_text(page)
+            times.append(time.process_time() - start)
+        return min(times)
+
+    assert seconds(32_000) < 16 * seconds(4_000)  # 8 times the length; each element looking at all others takes 64 times
+
+
 def test_empty_tables_give_no_rows(spark, texts, tokenizer):
     docs = texts([(1, "a")]).limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")

@@ -62,6 +62,7 @@ class _Tree(HTMLParser):
         self.parents, self.tags, self.hidden = [-1], [""], [False]
         self.names: dict[int, list[tuple[str, ...]]] = {}
         self.open, self.places = [0], {}
+        self.around = [0]  # for each open element the innermost one that is a block: itself or one around it
         self.links = 0
         self.blocks: list[tuple[int, str, int]] = []
         self.text: list[str] = []
@@ -70,15 +71,14 @@ class _Tree(HTMLParser):
     def end_block(self) -> None:
         joined = " ".join("".join(self.text).split())
         if joined:
-            block = next(i for i in reversed(self.open) if self.tags[i] not in INLINE)
-            self.blocks.append((block, joined, min(self.link_text, len(joined))))
+            self.blocks.append((self.around[-1], joined, min(self.link_text, len(joined))))
         self.text, self.link_text = [], 0
 
     def _pop(self, count: int) -> None:
         for number in reversed(self.open[count:]):
             self.places[self.tags[number]].pop()
             self.links -= self.tags[number] == "a"
-        del self.open[count:]
+        del self.open[count:], self.around[count:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -107,6 +107,7 @@ class _Tree(HTMLParser):
         self.hidden.append(hidden)
         self.places.setdefault(tag, []).append(len(self.open))
         self.open.append(len(self.tags) - 1)
+        self.around.append(self.around[-1] if tag in INLINE else self.open[-1])
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -153,17 +154,16 @@ def _drop_named_parts(tree: _Tree) -> None:
     for i in range(count - 1, 0, -1):
         held[parents[i]] += held[i]
 
+    last = list(range(count))  # the last element inside each one
+    for i in range(count - 1, 0, -1):
+        last[parents[i]] = max(last[parents[i]], last[i])
     shares: dict[tuple[str, ...], float] = {}
-    around: dict[int, frozenset] = {0: frozenset()}  # names of the elements around each named one
-    nearest = [0] * count
-    for i in range(1, count):
-        nearest[i] = nearest[parents[i]]
-        if i in tree.names:
-            outer = around[nearest[i]]
-            for words in set(tree.names[i]) - outer:
+    ends: dict[tuple[str, ...], int] = {}  # an element inside another of the same name adds nothing to its share
+    for i, names in tree.names.items():
+        for words in names:
+            if i > ends.get(words, 0):
                 shares[words] = shares.get(words, 0) + held[i]
-            around[i] = outer.union(tree.names[i])
-            nearest[i] = i
+                ends[words] = last[i]
     dropped = [False] * count
     for i in range(1, count):
         dropped[i] = dropped[parents[i]] or any(2 * shares[x] <= held[0] for x in tree.names.get(i, ()))
