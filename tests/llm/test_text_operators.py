@@ -133,30 +133,47 @@ def edged_rows(count):
 
 
 def test_no_anchor_decides_the_size_of_a_bucket():
+    def chunks_and_anchors(rows):
+        batch = pa.record_batch([[i for i, _ in rows], [t for _, t in rows]], ["doc_id", "text"])
+        for written in substrings._written(1 << 20, iter([batch])):
+            row = written.to_pylist()[0]
+            chunk = substrings._read(row)
+            text = substrings.Suffixes(np.frombuffer(b"".join(x[2] for x in chunk), np.uint8))
+            yield row, substrings._anchors(text, chunk)
+
     def largest(rows, hot):
-        sizes, batch = Counter(), pa.record_batch([[i for i, _ in rows], [t for _, t in rows]], ["doc_id", "text"])
-        for dealt in substrings._deal(64, hot, iter([batch])):
-            for row in dealt.to_pylist():
-                if row["doc_id"] is None:
-                    sizes[row["bucket"]] += sum(len(zstandard.decompress(row[c])) for c in ("bytes", "starts"))
+        sizes = Counter()
+        for row, (anchors, *_) in chunks_and_anchors(rows):
+            counted = [{"shared": anchors.tobytes(), "hot": hot.tobytes()}]
+            for dealt in substrings._deal(64, iter([pa.RecordBatch.from_pylist([row | {"counted": counted}])])):
+                for sent in dealt.to_pylist():
+                    if sent["doc_id"] is None:
+                        sizes[sent["bucket"]] += sum(len(zstandard.decompress(sent[c])) for c in ("bytes", "starts"))
         return max(sizes.values()), sum(sizes.values())
 
     none = np.zeros(0, np.uint64)
     for repeated in ("-", "ab", "made-up period "):
         assert largest([(1, repeated * 20_000)], none)[1] < 10_000
     rows = edged_rows(2000)
-    batch = pa.record_batch([[i for i, _ in rows], [t for _, t in rows]], ["doc_id", "text"])
-    weights = pa.Table.from_batches(substrings._weigh(iter([batch]))).to_pandas()
-    hot = weights.anchor[weights["size"] > 10_000].to_numpy().view(np.uint64)
+    hot = np.concatenate([anchors[sizes > 10_000] for _, (anchors, _, _, sizes) in chunks_and_anchors(rows)])
     size, total = largest(rows, hot)
     assert len(hot) and size < 3 * total / 64
     assert largest(rows, none)[0] > 5 * largest(rows, none)[1] / 64
 
 
+def test_only_anchors_of_several_documents_are_shared():
+    listed = [[(5, 1, 1, 90), (6, 1, 1, 300), (7, 1, 2, 60)], [(5, 1, 1, 90), (8, 3, 3, 60), (9, 3, 3, 150)],
+              [(8, 4, 4, 60), (9, 4, 4, 70)]]
+    rows = pa.table({"chunk": [10, 11, 12], "anchors": [zstandard.compress(np.array(x).T.tobytes()) for x in listed]})
+    found = {r["chunk"]: [np.frombuffer(r[c], np.int64).tolist() for c in ("shared", "hot")]
+             for r in substrings._count_anchors(rows, 200).to_pylist()}
+    assert found == {10: [[7], []], 11: [[8, 9], [9]], 12: [[8, 9], [9]]}
+
+
 def test_repeated_passages_match_a_search_of_all_strings(texts, monkeypatch):
-    monkeypatch.setattr(substrings, "SAMPLED", 1)  # with so small buckets some anchors are too large for one
+    monkeypatch.setattr(substrings, "COUNTED_BYTES", 5000)
     monkeypatch.setattr(substrings, "CHUNK_BYTES", 700)  # several chunks, and texts longer than one
-    monkeypatch.setattr(substrings, "BUCKET_BYTES", 2000)
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", 2000)  # some anchors are too large for so small a bucket
     rows = [*made_up_rows(60), (300, "ab" * 900), (301, "x" + "ab" * 40), (302, "c" * 2000), (303, "c" * 49), (304, "c" * 50),
             (305, "a longer period than one string has, made up for this test; " * 9 + "c" * 70),
             (306, "start a longer period than one string has, made up for this test; " * 9), *edged_rows(60)]

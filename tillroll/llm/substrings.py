@@ -3,9 +3,10 @@
 Every 50-byte string has an anchor: of its 16-byte pieces, the one with the least
 hash.  Equal strings have equal anchors, so strings are dealt to buckets by anchor
 and compared only there.  Neighbouring strings with one anchor travel together as
-one segment.  Anchors that would bring too much text into one bucket are found in a
-sample first; their strings are dealt singly, by all of their bytes.  In a bucket the strings are suffixes that a merge sort brings
-together.  It compares two of them in a few steps: prefix hashes and a binary
+one segment.  Anchors are counted first: strings whose anchor only one document has
+can't repeat and stay where they are, and where an anchor would bring too much text
+into one bucket, its strings are dealt singly, by all of their bytes.  In a bucket
+the strings are suffixes that a merge sort brings together.  It compares two of them in a few steps: prefix hashes and a binary
 search give the length that they have in common, and the next byte decides.
 Strings that look equal are compared byte by byte before anything is removed.
 """
@@ -31,8 +32,8 @@ ANCHOR_BYTES = 16
 # 100 times as much memory.
 CHUNK_BYTES = 1 << 20
 BUCKET_BYTES = 1 << 19
-# Anchors are weighed in one of so many documents.
-SAMPLED = 32
+# Anchors are counted together for so many bytes of text.
+COUNTED_BYTES = 1 << 22
 _BASE = 0x9E3779B97F4A7C15
 _PLACE_BITS = 24
 
@@ -152,18 +153,18 @@ def _segments(text: Suffixes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return start, count + MATCH_BYTES - 1, _mixed(pieces[anchor[start]])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, bytes]]]:
-    """Lists of (doc_id, offset, bytes) of about one chunk; longer texts are cut with an overlap, so no string is lost."""
+def _chunks(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Lists of (doc_id, offset, bytes) of about that size; longer texts are cut with an overlap, so no string is lost."""
     held, size = [], 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             whole = (text.as_py() or "").encode()
-            for at in range(0, max(1, len(whole) - MATCH_BYTES + 1), CHUNK_BYTES):
-                part = whole[at:at + CHUNK_BYTES + MATCH_BYTES - 1]
+            for at in range(0, max(1, len(whole) - MATCH_BYTES + 1), chunk_bytes):
+                part = whole[at:at + chunk_bytes + MATCH_BYTES - 1]
                 if len(part) >= MATCH_BYTES:
                     held.append((doc_id, at, part))
                     size += len(part)
-                if size >= CHUNK_BYTES:
+                if size >= chunk_bytes:
                     yield held
                     held, size = [], 0
     if held:
@@ -180,14 +181,17 @@ def _joined(starts: np.ndarray, ends: np.ndarray, docs: np.ndarray) -> pa.Record
     return pa.record_batch([pa.array(docs[first]), pa.array(starts[first]), pa.array(ends)], ["doc_id", "start", "end"])
 
 
-def _records(text: Suffixes, chunk: list[tuple[int, int, bytes]], hot: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(start, length, anchor, doc, place, content hash) of a chunk's segments.
+def _records(text: Suffixes, chunk: list[tuple[int, int, bytes]], shared: np.ndarray,
+             hot: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(start, length, anchor, doc, place, content hash) of a chunk's segments under shared anchors.
 
     Segments under a hot anchor, and those that a document repeats, come as single
     strings.  For a hot anchor the string's own hash takes the anchor's place.
     """
     ends = np.cumsum([len(x[2]) for x in chunk])
     start, length, anchor = _segments(text, ends)
+    known = np.isin(anchor, shared)
+    start, length, anchor = start[known], length[known], anchor[known]
     docs = np.array([x[0] for x in chunk])
     doc, content = docs[np.searchsorted(ends, start, "right")], text.hashes(start, length)
     order = np.lexsort((doc, length, content))
@@ -233,41 +237,103 @@ def _reduced(text: Suffixes, records: tuple[np.ndarray, ...]) -> tuple[tuple[np.
     return (start[sent], np.where(follows, 0, length[sent]), anchor[sent], doc[sent], place[sent], reach), spans
 
 
-def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, size): the bytes that each anchor's bucket gets from these documents."""
-    for chunk in _chunks(batches):
-        text = Suffixes(np.frombuffer(b"".join(x[2] for x in chunk), np.uint8))
-        (_, length, anchor, *_), _ = _reduced(text, _records(text, chunk, np.zeros(0, np.uint64)))
-        found, number = np.unique(anchor, return_inverse=True)
-        size = np.bincount(number, np.maximum(length, 16), len(found)).astype(np.int64)
-        yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(size)], ["anchor", "size"])
+_pack = zstandard.ZstdCompressor(3).compress
+_unpack = zstandard.ZstdDecompressor().decompress
+_CHUNKS = "doc_ids binary, places binary, ends binary, texts binary"
 
 
-def hot_anchors(docs: DataFrame) -> np.ndarray:
-    """Anchors that would bring more text into their bucket than is planned for one."""
-    sizes = docs.sample(1 / SAMPLED, seed=1).mapInArrow(_weigh, "anchor long, size long").groupBy("anchor").agg(
-        F.sum("size").alias("size"))
-    return np.array([r.anchor for r in sizes.where(F.col("size") * SAMPLED > BUCKET_BYTES).select("anchor").collect()],
-                    np.int64).view(np.uint64)
+def _written(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk of the documents as one row."""
+    for chunk in _chunks(chunk_bytes, batches):
+        doc_ids, places, texts = zip(*chunk)
+        row = [np.array(doc_ids), np.array(places), np.cumsum([len(x) for x in texts]), b"".join(texts)]
+        yield pa.record_batch([pa.array([_pack(x)]) for x in row], [x.split()[0] for x in _CHUNKS.split(", ")])
+
+
+def _read(row: dict) -> list[tuple[int, int, bytes]]:
+    """The chunk that `_written` made a row of."""
+    doc_ids, places, ends = (np.frombuffer(_unpack(row[c]), np.int64).tolist() for c in ("doc_ids", "places", "ends"))
+    texts = _unpack(row["texts"])
+    return [(doc, at, texts[a:b]) for doc, at, a, b in zip(doc_ids, places, [0, *ends], ends)]
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where each key begins in it."""
+    order = np.argsort(keys, kind="stable")
+    return order, np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0])[:len(keys)]
+
+
+def _anchors(text: Suffixes, chunk: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, ...]:
+    """(anchor, least doc, greatest doc, size) of a chunk; segments with the same bytes count once in the size."""
+    ends = np.cumsum([len(x[2]) for x in chunk])
+    start, length, anchor = _segments(text, ends)
+    if not len(start):
+        return anchor, *(np.zeros(0, np.int64),) * 3
+    doc = np.array([x[0] for x in chunk])[np.searchsorted(ends, start, "right")]
+    order = np.lexsort((text.hashes(start, length), anchor))
+    anchor, doc, length = anchor[order], doc[order], length[order]
+    content = text.hashes(start[order], length)
+    new = np.r_[True, anchor[1:] != anchor[:-1]]
+    first = np.flatnonzero(new)
+    size = np.where(new | np.r_[True, content[1:] != content[:-1]], length, 0)
+    return anchor[first], np.minimum.reduceat(doc, first), np.maximum.reduceat(doc, first), np.add.reduceat(size, first)
+
+
+def _list_anchors(numbers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(number, chunk, anchors): the anchors of each chunk as `_anchors` gives them, by the number of their group."""
+    for row in _rows(batches):
+        chunk = _read(row)
+        found = _anchors(Suffixes(np.frombuffer(b"".join(x[2] for x in chunk), np.uint8)), chunk)
+        number = (found[0] % np.uint64(numbers)).astype(np.int64)
+        order, first = _groups(number)
+        own = [_pack(np.stack([x[part].view(np.int64) for x in found])) for part in np.split(order, first[1:]) if len(part)]
+        yield pa.record_batch([pa.array(number[order][first]), pa.array([row["chunk"]] * len(own), pa.int64()),
+                               pa.array(own, pa.binary())], ["number", "chunk", "anchors"])
+
+
+def _count_anchors(rows: pa.Table, bucket_bytes: int) -> pa.Table:
+    """(chunk, shared, hot): of each chunk's anchors those that several documents have, and of these the hot ones.
+
+    Hot are anchors that would bring more text into their bucket than is planned for one.
+    """
+    listed = [np.frombuffer(_unpack(x), np.int64).reshape(4, -1) for x in rows["anchors"].to_pylist()]
+    anchor, least, greatest, size = np.concatenate(listed, axis=1)
+    order, first = _groups(anchor)
+    counts = np.diff(np.r_[first, len(order)])
+    shared, hot = np.zeros((2, len(order)), bool)
+    shared[order] = np.repeat(np.minimum.reduceat(least[order], first) < np.maximum.reduceat(greatest[order], first), counts)
+    hot[order] = np.repeat(np.add.reduceat(size[order], first) > bucket_bytes, counts)
+    cuts = np.cumsum([x.shape[1] for x in listed])[:-1]
+    columns = [[part[flag].tobytes() for part, flag in zip(np.split(anchor, cuts), np.split(flags, cuts))]
+               for flags in (shared, shared & hot)]
+    found = pa.table([rows["chunk"], *(pa.array(x, pa.binary()) for x in columns)], ["chunk", "shared", "hot"])
+    return found.filter(pc.greater(pc.binary_length(found["shared"]), 0))
 
 
 _DEALT = ("bucket long, doc_ids binary, starts binary, lengths binary, reaches binary, bytes binary, doc_id long, "
           "start long, end long")
 
 
-def _deal(buckets: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments by bucket, and spans that a document of the same chunk already settles.
+def _deal(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments under shared anchors by bucket, and spans that a document of the same chunk already settles.
 
     Of equal segments in a chunk only those of the least document go on, so a passage
     in countless documents reaches its bucket once per chunk.
     """
     types = {"long": pa.int64(), "binary": pa.binary()}
     schema = pa.schema([(x.split()[0], types[x.split()[1]]) for x in _DEALT.split(", ")])
-    pack = zstandard.ZstdCompressor(3).compress
-    for chunk in _chunks(batches):
+    for row in _rows(batches):
+        chunk = _read(row)
+        shared, hot = (np.frombuffer(b"".join(x[c] for x in row["counted"]), np.uint64) for c in ("shared", "hot"))
         data = np.frombuffer(b"".join(x[2] for x in chunk), np.uint8)
         text = Suffixes(data)
-        (start, length, anchor, doc, place, reach), spans = _reduced(text, _records(text, chunk, hot))
+        (start, length, anchor, doc, place, reach), spans = _reduced(text, _records(text, chunk, shared, hot))
         if spans.num_rows:
             empty = [pa.nulls(spans.num_rows, pa.binary())] * 5
             yield pa.record_batch([pc.bit_wise_and(spans["doc_id"], (1 << 62) - 1), *empty, *spans.columns], schema=schema)
@@ -280,7 +346,7 @@ def _deal(buckets: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> I
             rows.append((int(bucket[own[0]]), doc[own].tobytes(), place[own].tobytes(), length[own].astype(np.uint8).tobytes(),
                          reach[own].astype(np.uint32).tobytes(), data[_ranges(start[own], length[own])].tobytes()))
         if rows:
-            columns = [pa.array([r[0] for r in rows]), *[pa.array([pack(r[i]) for r in rows]) for i in range(1, 6)]]
+            columns = [pa.array([r[0] for r in rows]), *[pa.array([_pack(r[i]) for r in rows]) for i in range(1, 6)]]
             yield pa.record_batch([*columns, *[pa.nulls(len(rows), pa.int64())] * 3], schema=schema)
 
 
@@ -290,8 +356,7 @@ def _settle(rows: pa.Table) -> pa.Table:
     rows = rows.filter(pc.is_null(rows["doc_id"]))
     if not rows.num_rows:
         return settled
-    unpack = zstandard.ZstdDecompressor().decompress
-    doc, place, length, reach, data = (np.frombuffer(b"".join(unpack(x) for x in rows[name].to_pylist()), kind) for name, kind in (
+    doc, place, length, reach, data = (np.frombuffer(b"".join(_unpack(x) for x in rows[name].to_pylist()), kind) for name, kind in (
         ("doc_ids", np.int64), ("starts", np.int64), ("lengths", np.uint8), ("reaches", np.uint32),
         ("bytes", np.uint8)))
     length, reach = length.astype(np.int64), reach.astype(np.int64)
@@ -311,8 +376,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): the byte ranges to remove, as an array of (start, end), not yet joined over segments."""
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, -(-total // BUCKET_BYTES))
-    dealt = docs.mapInArrow(functools.partial(_deal, buckets, hot_anchors(docs)), _DEALT)
+    buckets, numbers = (max(1, -(-total // size)) for size in (BUCKET_BYTES, COUNTED_BYTES))
+    chunks = stored(docs.mapInArrow(functools.partial(_written, CHUNK_BYTES), _CHUNKS).withColumn(
+        "chunk", F.monotonically_increasing_id()), "chunks")
+    listed = chunks.mapInArrow(functools.partial(_list_anchors, numbers), "number long, chunk long, anchors binary")
+    planned = BUCKET_BYTES
+    counted = stored(listed.groupBy("number").applyInArrow(
+        lambda rows: _count_anchors(rows, planned), "chunk long, shared binary, hot binary"), "anchors")
+    by_chunk = counted.groupBy("chunk").agg(F.collect_list(F.struct("shared", "hot")).alias("counted"))
+    dealt = chunks.join(by_chunk, "chunk").mapInArrow(functools.partial(_deal, buckets), _DEALT)
     spans = dealt.groupBy(F.pmod("bucket", F.lit(buckets)).alias("number")).applyInArrow(
         _settle, "doc_id long, start long, end long")
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
