@@ -1,9 +1,11 @@
 """Physical plans: no Python in the line path, broadcast dimensions, pushed-down week bounds."""
 
 from tests.conftest import SF001
+from tests.rows import frame, line
 from tillroll.operators import weeks
 from tillroll.plans import jobs
 from tillroll.plans import report as rpt
+from tillroll.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -33,3 +35,10 @@ def test_quality_and_kpis_stay_in_generated_code(spark):
                jobs.read_pos(spark, SF001)):
         plan = _plan(df)
         assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_merged_lines_are_dealt_before_they_are_sorted(spark):
+    loads = tables.with_layout_columns(frame(spark, [line(1, "2026-01-05 10:00:00")]))
+    plan = _plan(tables.latest_versions(loads.selectExpr("*", "1 AS _prio")))
+    before_shuffle = plan[plan.index("Exchange"):]
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
