@@ -75,6 +75,15 @@ def test_repeated_lines_match_a_comparison_of_all_lines(texts):
     assert expected
 
 
+def test_only_similar_lines_are_compared_in_full(texts):
+    luck = random.Random(7)
+    words = [a + b for a in VOCABULARY for b in VOCABULARY]
+    rows = [(i, " ".join(luck.sample(words, luck.choice((30, 60, 120))))) for i in range(400)]
+    rows.append((400, rows[0][1].rsplit(" ", 1)[0]))
+    sets = line_dedup.line_sets(texts(rows), 0.8)
+    assert {r.doc_id for r in line_dedup.meeting_places(sets, 0.8).collect()} == {0, 400}
+
+
 def test_removed_lines_leave_the_rest_of_the_text(texts):
     line = "one two three four five six"
     found = {r.doc_id: r for r in line_dedup.without_repeated_lines(

@@ -8,6 +8,9 @@ Survivors are compared in full.  All steps are Spark's own expressions.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,37 +19,51 @@ from tillroll.llm.tables import small_side, stored
 MIN_SIMILARITY = 0.8
 # Word counts are kept per hash bucket.  Buckets only set the order in which words are joined: that changes how
 # many candidates there are, never which pairs are found.
-RARITY_BUCKETS = 1 << 14
+RARITY_BUCKETS = 1 << 16
 # White space that separates words, beside the blank and the line end.
 _BLANKS = "\t\x0b\x0c\r"
 _LEVEL_BITS = 6
+# Signatures have 64 bits for each of so many classes of words: enough to tell lines of 200 words apart.
+SIGNATURE_PARTS = 2
+_LINE = ["doc_id", "line_no"]
+_SIGNATURE = [f"bits_{i}" for i in range(SIGNATURE_PARTS)]
 # Lines meet in so many rounds, each for a part of the words, so that only one part is on the executors' disks at a time.
 ROUNDS = 3
 
 
-def _line_words(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, words): the distinct lower-case words of every line that has any."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, line_no, line): every line that has a word, in lower case and with single blanks for other white space."""
     text = F.lower("text")
     for blank in _BLANKS:
         text = F.replace(text, F.lit(blank), F.lit(" "))
-    lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.transform(
-        F.split(text, "\n"), lambda line: F.array_remove(F.split(line, " "), ""))).alias("line_no", "words"))
-    return lines.where(F.size("words") > 0).select("doc_id", "line_no", F.array_distinct("words").alias("words"))
+    lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    return lines.where(F.trim("line") != "")
 
 
 def _bucket(word: Column) -> Column:
     return word.bitwiseAND(F.lit(RARITY_BUCKETS - 1)).cast("int")
 
 
-def _rarest_first(hashed: DataFrame) -> Column:
+def _rarest_first(lines: DataFrame) -> Column:
     """`hashes` as numbers that sort by how often their buckets occur in all lines, rarest first."""
-    counts = dict(hashed.select(F.explode("hashes").alias("word")).groupBy(_bucket(F.col("word"))).count().collect())
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
+    counts = dict(words.groupBy(_bucket(F.xxhash64("word"))).count().collect())
     levels = ",".join(str(counts.get(i, 0).bit_length()) for i in range(RARITY_BUCKETS))
     level = F.split(F.lit(levels), ",").cast("array<long>")
     return F.sort_array(F.transform("hashes", lambda w: F.shiftleft(level[_bucket(w)], 63 - _LEVEL_BITS).bitwiseOR(
         F.shiftrightunsigned(w, _LEVEL_BITS + 1))))
 
 
+def _signature(words: str) -> list[Column]:
+    """Bits that stand for a set of words: one for each word's hash, flipped once per word."""
+    def part(i: int) -> Column:
+        own = F.filter(words, lambda w: w.bitwiseAND(F.lit(SIGNATURE_PARTS - 1)) == i)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(w, 32).bitwiseAND(F.lit(63)).cast("int"))))
+
+    return [part(i).alias(name) for i, name in enumerate(_SIGNATURE)]
+
+
 def _least_overlap(size: Column, other: Column, similarity: float) -> Column:
     """Words that two sets of these sizes must share to be similar enough."""
     return F.ceil((size + other) * (similarity / (1 + similarity)) - 1e-9)
@@ -56,17 +73,17 @@ def _may_be_near(similarity: float) -> Column:
     """Whether two lines x and y can be similar if the word they meet at is the first that they share.
 
     Then all other shared words come after it, and the words right before it differ,
-    so lines that share many words meet once or twice, not at each of them.  A
-    signature has one bit for each word's hash, flipped once per word, so two sets
-    that differ in n words differ in n bits at most.
+    so lines that share many words meet once or twice, not at each of them.  The
+    signatures of two sets that differ in n words differ in n bits at most.
     """
+    differing = functools.reduce(operator.add, [
+        F.bit_count(F.col(f"x.{bits}").bitwiseXOR(F.col(f"y.{bits}"))) for bits in _SIGNATURE])
     needed = _least_overlap(F.col("x.size"), F.col("y.size"), similarity)
     return ((F.col("x.word") == F.col("y.word"))
             & ((F.col("x.place") == 0) | (F.col("x.before") != F.col("y.before")))
             & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * similarity - 1e-9)
             & (F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) >= needed)
-            & (F.bit_count(F.col("x.signature").bitwiseXOR(F.col("y.signature"))) <= F.col("x.size") + F.col(
-                "y.size") - 2 * needed))
+            & (differing <= F.col("x.size") + F.col("y.size") - 2 * needed))
 
 
 def _met(entries: DataFrame, condition: Column, columns: list[str], name: str) -> DataFrame:
@@ -79,45 +96,64 @@ def _met(entries: DataFrame, condition: Column, columns: list[str], name: str) -
     return found
 
 
+def line_sets(docs: DataFrame, similarity: float) -> DataFrame:
+    """Every line that has a word as a set of words: hashes of the set, its size, its signature and its rarest words."""
+    lines = _lines(docs)
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
+    hashed = lines.select(*_LINE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
+    prefix_size = F.size("words") - F.ceil(F.size("words") * similarity - 1e-9).cast("int") + 1
+    return hashed.select(*_LINE, _rarest_first(lines).alias("words")).select(
+        *_LINE, F.xxhash64("words").alias("same"), F.hash("words").alias("same_too"), F.size("words").alias("size"),
+        *_signature("words"), F.slice("words", F.lit(1), prefix_size).alias("prefix"))
+
+
+def meeting_places(sets: DataFrame, similarity: float) -> DataFrame:
+    """The words, one row each, at which a line may meet another line that is similar.
+
+    Lines of very different sizes can't be similar, so a word is joined within
+    doublings of the size: that of the line and, where a longer partner may lie in
+    the next one, that too.
+    """
+    before = F.when(F.col("place") > 0, F.col("prefix")[F.greatest(F.col("place") - 1, F.lit(0))]).otherwise(0)
+    doublings = F.sequence(F.floor(F.log2("size")), F.floor(F.log2(F.col("size") / similarity + 1e-9)))
+    kept = [*_LINE, "size", *_SIGNATURE]
+    words = sets.select(*kept, "prefix", F.posexplode("prefix").alias("place", "word")).select(
+        *kept, "place", "word", before.alias("before"), F.explode(doublings).alias("doubling")).withColumn(
+        "word", F.xxhash64("word", "doubling")).drop("doubling")
+    other = F.struct("x.doc_id", "x.line_no") != F.struct("y.doc_id", "y.line_no")
+    return _met(words, _may_be_near(similarity) & other, words.columns, "meeting-lines")
+
+
 def repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(doc_id, line_no): lines whose word set has the given Jaccard similarity with that of an earlier line.
 
     Lines are ordered by doc_id, then line number from 0.  Lines without a
     word are left alone.
     """
-    line = ["doc_id", "line_no"]
-    words = _line_words(docs)
-    hashed = words.select(*line, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    prefix_size = F.size("words") - F.ceil(F.size("words") * similarity - 1e-9).cast("int") + 1
-    signature = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(w, 32).bitwiseAND(F.lit(63)).cast("int"))))
-    lines = stored(hashed.select(*line, _rarest_first(hashed).alias("words")).select(
-        *line, F.xxhash64("words").alias("same"), F.hash("words").alias("same_too"), F.size("words").alias("size"),
-        signature.alias("signature"), F.slice("words", F.lit(1), prefix_size).alias("prefix")), "lines")
+    lines = stored(line_sets(docs, similarity), "lines")
 
     # Lines with equal word sets: only the earliest goes on.
     same = ["same", "same_too"]
-    shared = lines.groupBy(*same).agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*line)).alias("first")).where(
-        "copies > 1").drop("copies")
-    copied = stored(lines.select(*line, *same).join(small_side(stored(shared, "shared-lines")), same).where(
-        F.struct(*line) != F.col("first")), "copied-lines")
-    sets = lines.join(small_side(copied.select(*line)), line, "left_anti")
+    rest = [c for c in lines.columns if c not in same]
+    sets = stored(lines.groupBy(*same).agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*rest)).alias("first")).select(
+        *same, "copies", "first.*"), "line-sets")
+    shared = stored(sets.where("copies > 1").select(*same, F.struct(*_LINE).alias("first")), "shared-lines")
+    copied = stored(lines.select(*_LINE, *same).join(small_side(shared), same).where(F.struct(*_LINE) != F.col("first")).select(
+        *_LINE), "copied-lines")
 
     # First find the places where a line may meet a partner, from short rows.  Only these get the line's words.
-    light = sets.select(*line, "size", "signature", "prefix", F.posexplode("prefix").alias("place", "word")).withColumn(
-        "before", F.when(F.col("place") > 0, F.col("prefix")[F.greatest(F.col("place") - 1, F.lit(0))]).otherwise(0)).drop("prefix")
-    other = F.struct("x.doc_id", "x.line_no") != F.struct("y.doc_id", "y.line_no")
-    meeting = _met(light, _may_be_near(similarity) & other, light.columns, "meeting-lines")
-    paired = stored(meeting.select(*line).distinct(), "paired-lines")
+    meeting = meeting_places(sets, similarity)
+    paired = stored(meeting.select(*_LINE).distinct(), "paired-lines")
     some = docs.join(small_side(stored(paired.select("doc_id").distinct(), "paired-documents")), "doc_id", "left_semi")
-    whole = stored(_line_words(some).join(small_side(paired), line, "left_semi").select(
-        *line, F.array_join("words", " ").alias("whole")), "paired-words")
-    full = meeting.join(small_side(whole), line)
+    words = F.array_distinct(F.array_remove(F.split("line", " "), ""))
+    whole = stored(_lines(some).join(small_side(paired), _LINE, "left_semi").select(
+        *_LINE, F.array_join(words, " ").alias("whole")), "paired-words")
+    full = meeting.join(small_side(whole), _LINE)
     earlier = F.struct("y.doc_id", "y.line_no") < F.struct("x.doc_id", "x.line_no")
     alike = F.size(F.array_intersect(F.split("x.whole", " "), F.split("y.whole", " "))) >= _least_overlap(
         F.col("x.size"), F.col("y.size"), similarity)
-    similar = _met(full, _may_be_near(similarity) & earlier & alike, line, "similar-lines").distinct()
-    return copied.select(*line).unionByName(similar)
+    similar = _met(full, _may_be_near(similarity) & earlier & alike, _LINE, "similar-lines").distinct()
+    return copied.unionByName(similar)
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
