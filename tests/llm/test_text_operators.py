@@ -170,6 +170,19 @@ def test_no_anchor_decides_the_size_of_a_bucket():
     assert largest(rows, none)[0] > 5 * largest(rows, none)[1] / 64
 
 
+def test_segments_of_many_chunks_are_sent_in_few_rows():
+    batch = pa.record_batch([list(range(300)), [t for _, t in edged_rows(300)]], ["doc_id", "text"])
+    chunks = [row for written in substrings._written(5000, iter([batch])) for row in written.to_pylist()]
+    counted = []
+    for row in chunks:
+        chunk = substrings._read(row)
+        text = substrings.Suffixes(np.frombuffer(b"".join(x[2] for x in chunk), np.uint8))
+        counted.append([{"shared": substrings._anchors(text, chunk)[0].tobytes(), "hot": b""}])
+    rows = [pa.RecordBatch.from_pylist([row | {"counted": own}]) for row, own in zip(chunks, counted)]
+    sent = [r for dealt in substrings._deal(64, iter(rows)) for r in dealt.to_pylist() if r["doc_id"] is None]
+    assert len(chunks) > 5 and len(sent) <= 64
+
+
 def test_only_anchors_of_several_documents_are_shared():
     listed = [[(5, 1, 1, 90), (6, 1, 1, 300), (7, 1, 2, 60)], [(5, 1, 1, 90), (8, 3, 3, 60), (9, 3, 3, 150)],
               [(8, 4, 4, 60), (9, 4, 4, 70)]]

@@ -32,6 +32,10 @@ ANCHOR_BYTES = 16
 # 100 times as much memory.
 CHUNK_BYTES = 1 << 20
 BUCKET_BYTES = 1 << 19
+# So many buckets travel together and are compared one after the other, and a task collects so many bytes for them before it
+# sends any: the rows sent are then few, also where a large corpus has countless chunks and buckets.
+BUCKETS_TOGETHER = 4
+SENT_BYTES = 1 << 24
 # Anchors are counted together for so many bytes of text.
 COUNTED_BYTES = 1 << 22
 _BASE = 0x9E3779B97F4A7C15
@@ -316,18 +320,26 @@ def _count_anchors(rows: pa.Table, bucket_bytes: int) -> pa.Table:
     return found.filter(pc.greater(pc.binary_length(found["shared"]), 0))
 
 
-_DEALT = ("bucket long, doc_ids binary, starts binary, lengths binary, reaches binary, bytes binary, doc_id long, "
-          "start long, end long")
+_SEGMENTS = {"doc_ids": np.int64, "starts": np.int64, "lengths": np.uint8, "reaches": np.uint32, "numbers": np.uint8, "bytes": np.uint8}
+_DEALT = f"bucket long, {', '.join(f'{c} binary' for c in _SEGMENTS)}, doc_id long, start long, end long"
 
 
 def _deal(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments under shared anchors by bucket, and spans that a document of the same chunk already settles.
 
     Of equal segments in a chunk only those of the least document go on, so a passage
-    in countless documents reaches its bucket once per chunk.
+    in countless documents reaches its bucket once per chunk.  `bucket` stands for
+    BUCKETS_TOGETHER buckets; `numbers` tells them apart.
     """
     types = {"long": pa.int64(), "binary": pa.binary()}
     schema = pa.schema([(x.split()[0], types[x.split()[1]]) for x in _DEALT.split(", ")])
+    held: dict[int, list[tuple[bytes, ...]]] = {}
+    size = 0
+
+    def sent() -> pa.RecordBatch:
+        columns = [pa.array([_pack(b"".join(x)) for x in column]) for column in zip(*(zip(*parts) for parts in held.values()))]
+        return pa.record_batch([pa.array(list(held)), *columns, *[pa.nulls(len(held), pa.int64())] * 3], schema=schema)
+
     for row in _rows(batches):
         chunk = _read(row)
         shared, hot = (np.frombuffer(b"".join(x[c] for x in row["counted"]), np.uint64) for c in ("shared", "hot"))
@@ -335,31 +347,42 @@ def _deal(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         text = Suffixes(data)
         (start, length, anchor, doc, place, reach), spans = _reduced(text, _records(text, chunk, shared, hot))
         if spans.num_rows:
-            empty = [pa.nulls(spans.num_rows, pa.binary())] * 5
+            empty = [pa.nulls(spans.num_rows, pa.binary())] * len(_SEGMENTS)
             yield pa.record_batch([pc.bit_wise_and(spans["doc_id"], (1 << 62) - 1), *empty, *spans.columns], schema=schema)
         bucket = (anchor % np.uint64(buckets)).astype(np.int64)
-        sent = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.r_[True, np.diff(bucket[sent]) != 0, True]) if len(sent) else [0]
-        rows = []
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            own = sent[a:b]
-            rows.append((int(bucket[own[0]]), doc[own].tobytes(), place[own].tobytes(), length[own].astype(np.uint8).tobytes(),
-                         reach[own].astype(np.uint32).tobytes(), data[_ranges(start[own], length[own])].tobytes()))
-        if rows:
-            columns = [pa.array([r[0] for r in rows]), *[pa.array([_pack(r[i]) for r in rows]) for i in range(1, 6)]]
-            yield pa.record_batch([*columns, *[pa.nulls(len(rows), pa.int64())] * 3], schema=schema)
+        number = anchor // np.uint64(buckets) % np.uint64(BUCKETS_TOGETHER)
+        order, first = _groups(bucket)
+        for own in np.split(order, first[1:]) if len(order) else ():
+            values = doc[own], place[own], length[own], reach[own], number[own], data[_ranges(start[own], length[own])]
+            part = tuple(x.astype(kind).tobytes() for x, kind in zip(values, _SEGMENTS.values()))
+            held.setdefault(int(bucket[own[0]]), []).append(part)
+            size += sum(map(len, part))
+        if size >= SENT_BYTES:
+            yield sent()
+            held.clear()
+            size = 0
+    if held:
+        yield sent()
 
 
 def _settle(rows: pa.Table) -> pa.Table:
-    """The spans of a bucket's segments whose strings also start in an earlier document, and those settled before."""
+    """The spans of segments whose strings also start in an earlier document, bucket by bucket, and those settled before."""
     settled = rows.filter(pc.is_valid(rows["doc_id"])).select(["doc_id", "start", "end"])
     rows = rows.filter(pc.is_null(rows["doc_id"]))
     if not rows.num_rows:
         return settled
-    doc, place, length, reach, data = (np.frombuffer(b"".join(_unpack(x) for x in rows[name].to_pylist()), kind) for name, kind in (
-        ("doc_ids", np.int64), ("starts", np.int64), ("lengths", np.uint8), ("reaches", np.uint32),
-        ("bytes", np.uint8)))
+    doc, place, length, reach, number, data = (
+        np.frombuffer(b"".join(_unpack(x) for x in rows[name].to_pylist()), kind) for name, kind in _SEGMENTS.items())
     length, reach = length.astype(np.int64), reach.astype(np.int64)
+    at = np.cumsum(length) - length
+    order, first = _groups(number)
+    found = [_repeated(doc[own], place[own], length[own], reach[own], data[_ranges(at[own], length[own])])
+             for own in np.split(order, first[1:])]
+    return pa.concat_tables([settled, pa.Table.from_batches(found)])
+
+
+def _repeated(doc: np.ndarray, place: np.ndarray, length: np.ndarray, reach: np.ndarray, data: np.ndarray) -> pa.RecordBatch:
+    """The spans of one bucket's segments whose strings also start in an earlier document."""
     counts = np.maximum(length - MATCH_BYTES + 1, 0)
     starts = _ranges(np.cumsum(length) - length, counts)
     docs, places = np.repeat(doc, counts), _ranges(place, counts)
@@ -367,16 +390,15 @@ def _settle(rows: pa.Table) -> pa.Table:
     ends = places + MATCH_BYTES + np.repeat(reach - length, counts)
     more = np.flatnonzero(length == 0)  # further places of the string before them
     more = more[found[np.cumsum(counts)[more] - 1]]
-    spans = _joined(np.r_[places[found], place[more]], np.r_[ends[found], place[more] + reach[more]],
-                    np.r_[docs[found], doc[more]])
-    return pa.concat_tables([settled, pa.Table.from_batches([spans])])
+    return _joined(np.r_[places[found], place[more]], np.r_[ends[found], place[more] + reach[more]],
+                   np.r_[docs[found], doc[more]])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): the byte ranges to remove, as an array of (start, end), not yet joined over segments."""
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets, numbers = (max(1, -(-total // size)) for size in (BUCKET_BYTES, COUNTED_BYTES))
+    buckets, numbers = (max(1, -(-total // size)) for size in (BUCKET_BYTES * BUCKETS_TOGETHER, COUNTED_BYTES))
     chunks = stored(docs.mapInArrow(functools.partial(_written, CHUNK_BYTES), _CHUNKS).withColumn(
         "chunk", F.monotonically_increasing_id()), "chunks")
     listed = chunks.mapInArrow(functools.partial(_list_anchors, numbers), "number long, chunk long, anchors binary")
