@@ -84,6 +84,28 @@ def test_only_similar_lines_are_compared_in_full(texts):
     assert {r.doc_id for r in line_dedup.meeting_places(sets, 0.8).collect()} == {0, 400}
 
 
+def test_few_different_lines_meet_however_many_there_are(texts):
+    luck = random.Random(11)
+    words = [a + b for a in VOCABULARY for b in VOCABULARY]
+    rows = [(i, " ".join(luck.sample(words, 20))) for i in range(3000)]
+    places = line_dedup.rare_neighbours(line_dedup.line_sets(texts(rows), 0.8), 0.8).groupBy("word").count().collect()
+    lines = sum(r["count"] for r in places)
+    assert sum(r["count"] ** 2 for r in places) < 2 * lines  # five of 2,304 words a line would put six lines at each
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.75, 0.9])
+def test_repeated_lines_are_found_at_any_similarity(texts, similarity):
+    luck, rows, seen, expected = random.Random(4), [], [], set()
+    for i in range(150):
+        own = set(luck.choice(seen)) if seen and luck.random() < 0.7 else set(luck.sample(VOCABULARY, luck.randint(1, 25)))
+        own = own - set(luck.sample(sorted(own), luck.randint(0, len(own) // 4))) | set(luck.sample(VOCABULARY, luck.randint(0, 3)))
+        if any(len(own & other) >= similarity * len(own | other) - 1e-9 for other in seen):
+            expected.add((i, 0))
+        seen.append(own)
+        rows.append((i, " ".join(sorted(own))))
+    assert {tuple(r) for r in line_dedup.repeated_lines(texts(rows), similarity).collect()} == expected
+
+
 def test_removed_lines_leave_the_rest_of_the_text(texts):
     line = "one two three four five six"
     found = {r.doc_id: r for r in line_dedup.without_repeated_lines(

@@ -1,9 +1,12 @@
 """Remove lines that nearly repeat an earlier line anywhere in the corpus.
 
-This is an exact set-similarity join.  Two word sets with a Jaccard similarity of
-at least t share a word among the rarest (1 - t) of either, so only those prefix
-words are joined, under bounds on the sets' sizes and on the words' places.
-Survivors are compared in full.  All steps are Spark's own expressions.
+This is an exact set-similarity join.  With the words of each set in order of
+rarity, two sets with a Jaccard similarity of at least t (0.75 or more) have two
+neighbours in common among the rarest 2 * (1 - t) of either: a word that only one of
+them has parts one pair of shared neighbours at most, and they share more words than
+that.  So only pairs of rare neighbours are joined.  Few lines have such a pair in
+common by chance, however large the corpus is.  Survivors are compared in full.  All
+steps are Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.tables import small_side, stored
 
 MIN_SIMILARITY = 0.8
+# Sets that are less similar needn't have neighbours in common, so they are joined by single words.
+_NEIGHBOURS_FROM = 0.75
 # Word counts are kept per hash bucket.  Buckets only set the order in which words are joined: that changes how
 # many candidates there are, never which pairs are found.
 RARITY_BUCKETS = 1 << 16
@@ -28,7 +33,7 @@ SIGNATURE_PARTS = 2
 _LINE = ["doc_id", "line_no"]
 _SIGNATURE = [f"bits_{i}" for i in range(SIGNATURE_PARTS)]
 # Lines meet in so many rounds, each for a part of the words, so that only one part is on the executors' disks at a time.
-ROUNDS = 3
+ROUNDS = 5
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -48,9 +53,9 @@ def _rarest_first(lines: DataFrame) -> Column:
     """`hashes` as numbers that sort by how often their buckets occur in all lines, rarest first."""
     words = lines.select(F.explode(F.split("line", " ")).alias("word"))
     counts = dict(words.groupBy(_bucket(F.xxhash64("word"))).count().collect())
-    levels = ",".join(str(counts.get(i, 0).bit_length()) for i in range(RARITY_BUCKETS))
+    levels = ",".join(str(counts.get(i, 0).bit_length() << (63 - _LEVEL_BITS)) for i in range(RARITY_BUCKETS))
     level = F.split(F.lit(levels), ",").cast("array<long>")
-    return F.sort_array(F.transform("hashes", lambda w: F.shiftleft(level[_bucket(w)], 63 - _LEVEL_BITS).bitwiseOR(
+    return F.sort_array(F.transform("hashes", lambda w: level[_bucket(w)].bitwiseOR(
         F.shiftrightunsigned(w, _LEVEL_BITS + 1))))
 
 
@@ -59,7 +64,7 @@ def _signature(words: str) -> list[Column]:
     def part(i: int) -> Column:
         own = F.filter(words, lambda w: w.bitwiseAND(F.lit(SIGNATURE_PARTS - 1)) == i)
         return F.aggregate(own, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(w, 32).bitwiseAND(F.lit(63)).cast("int"))))
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(w, 33).cast("int"))))
 
     return [part(i).alias(name) for i, name in enumerate(_SIGNATURE)]
 
@@ -70,19 +75,18 @@ def _least_overlap(size: Column, other: Column, similarity: float) -> Column:
 
 
 def _may_be_near(similarity: float) -> Column:
-    """Whether two lines x and y can be similar if the word they meet at is the first that they share.
+    """Whether two lines x and y can be similar if they meet at the first neighbours that they share.
 
-    Then all other shared words come after it, and the words right before it differ,
-    so lines that share many words meet once or twice, not at each of them.  The
-    signatures of two sets that differ in n words differ in n bits at most.
+    Then the words right before these differ, so lines that share many words meet a few
+    times, not at each of them.  The signatures of two sets that differ in n words differ
+    in n bits at most.
     """
     differing = functools.reduce(operator.add, [
         F.bit_count(F.col(f"x.{bits}").bitwiseXOR(F.col(f"y.{bits}"))) for bits in _SIGNATURE])
     needed = _least_overlap(F.col("x.size"), F.col("y.size"), similarity)
     return ((F.col("x.word") == F.col("y.word"))
-            & ((F.col("x.place") == 0) | (F.col("x.before") != F.col("y.before")))
+            & ((F.col("x.before") == 0) | (F.col("x.before") != F.col("y.before")))
             & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * similarity - 1e-9)
-            & (F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) >= needed)
             & (differing <= F.col("x.size") + F.col("y.size") - 2 * needed))
 
 
@@ -101,25 +105,26 @@ def line_sets(docs: DataFrame, similarity: float) -> DataFrame:
     lines = _lines(docs)
     hashes = F.array_distinct(F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
     hashed = lines.select(*_LINE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
-    prefix_size = F.size("words") - F.ceil(F.size("words") * similarity - 1e-9).cast("int") + 1
+    others = F.size("words") * (1 - similarity) + 1e-9
+    prefix_size = (F.floor(others * 2) + 2 if similarity >= _NEIGHBOURS_FROM else F.floor(others) + 1).cast("int")
     return hashed.select(*_LINE, _rarest_first(lines).alias("words")).select(
         *_LINE, F.xxhash64("words").alias("same"), F.hash("words").alias("same_too"), F.size("words").alias("size"),
         *_signature("words"), F.slice("words", F.lit(1), prefix_size).alias("prefix"))
 
 
-def meeting_places(sets: DataFrame, similarity: float) -> DataFrame:
-    """The words, one row each, at which a line may meet another line that is similar.
+def rare_neighbours(sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of rare neighbours of every line, one row each: `word` stands for both, `before` is the word before them."""
+    prefix, place = F.col("prefix"), F.col("place")
+    before = F.when(place > 0, prefix[F.greatest(place - 1, F.lit(0))]).otherwise(0)
+    words = sets.select("*", F.posexplode("prefix").alias("place", "word"))
+    if similarity >= _NEIGHBOURS_FROM:
+        words = words.where(place < F.size(prefix) - 1).withColumn("word", F.xxhash64("word", prefix[place + 1]))
+    return words.select(*_LINE, "size", *_SIGNATURE, "word", before.alias("before"))
 
-    Lines of very different sizes can't be similar, so a word is joined within
-    doublings of the size: that of the line and, where a longer partner may lie in
-    the next one, that too.
-    """
-    before = F.when(F.col("place") > 0, F.col("prefix")[F.greatest(F.col("place") - 1, F.lit(0))]).otherwise(0)
-    doublings = F.sequence(F.floor(F.log2("size")), F.floor(F.log2(F.col("size") / similarity + 1e-9)))
-    kept = [*_LINE, "size", *_SIGNATURE]
-    words = sets.select(*kept, "prefix", F.posexplode("prefix").alias("place", "word")).select(
-        *kept, "place", "word", before.alias("before"), F.explode(doublings).alias("doubling")).withColumn(
-        "word", F.xxhash64("word", "doubling")).drop("doubling")
+
+def meeting_places(sets: DataFrame, similarity: float) -> DataFrame:
+    """The rare neighbours at which a line may meet another line that is similar."""
+    words = rare_neighbours(sets, similarity)
     other = F.struct("x.doc_id", "x.line_no") != F.struct("y.doc_id", "y.line_no")
     return _met(words, _may_be_near(similarity) & other, words.columns, "meeting-lines")
 
