@@ -13,7 +13,7 @@ import pytest
 import zstandard
 
 from tillroll.llm import (decontaminate, html_text, language, line_dedup, packing, quality_classifier, quality_rules,
-                          simhash, substrings, token_store)
+                          simhash, substrings, tables, token_store)
 
 VOCABULARY = [a + b for a in "ka lo mi re tu so ve na".split() for b in "n r st l m é".split()]
 
@@ -156,6 +156,27 @@ def test_repeated_rows_with_benchmark_text_stay_as_many(spark, texts):
     assert sorted((r.doc_id, r.n_words, r.n_hit) for r in found) == [(1, 20, 20)] * 3 + [(2, 1, 0)]
 
 
+def test_documents_stay_where_they_are_while_benchmark_windows_are_compared(spark, texts, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_ROWS", 20)
+    text = " ".join(VOCABULARY[:13])
+    # Thirty documents have the words of the window in another order, and one has the window.
+    docs = texts([(i, " ".join(VOCABULARY[12::-1] + VOCABULARY[12::-1])) for i in range(30)] + [(30, f"x {text}")])
+    hits = decontaminate.window_hits(docs, spark.createDataFrame([(1, text)], "item_id long, text string"))
+    assert [(r.doc_id, [tuple(h) for h in r.hits]) for r in hits.collect()] == [(30, [(1, 13, ["1"])])]
+    assert "SortMergeJoin" not in hits._jdf.queryExecution().toString()
+
+
+def test_a_large_benchmark_is_found_as_well(spark, texts, monkeypatch):
+    text = " ".join(VOCABULARY[:20])
+    docs = texts([(1, f"x {text}"), (1, f"{text[:60]} y"), (2, text[::-1]), (None, text)])
+    benchmark = spark.createDataFrame([(1, text), (2, text[3:])], "item_id long, text string")
+    small = decontaminate.contamination(docs, benchmark).collect()
+    monkeypatch.setattr(tables, "MAX_ROWS", 0)
+    large = decontaminate.contamination(docs, benchmark).collect()
+    assert sorted(map(str, small)) == sorted(map(str, large))
+    assert {r.n_hit for r in small if r.doc_id == 1} == {20}
+
+
 def edged_rows(count):
     """Made-up texts that share a passage with different words around it."""
     luck = random.Random(8)

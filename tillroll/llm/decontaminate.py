@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import small_side, stored
+from tillroll.llm.tables import is_small, small_side, stored
 
 WINDOW_WORDS = 13
 MIN_HIT_SHARE = 0.05
@@ -41,11 +41,11 @@ def item_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> Data
         F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
-def _rarest_words(docs_words: DataFrame, windows: DataFrame) -> DataFrame:
+def _rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """(word, before, after, window, item_ids): each window by its rarest word in the documents,
     with the number of its words before and after that one."""
     vocabulary = windows.select(F.explode("window").alias("word")).distinct()
-    counts = docs_words.select(F.explode("words").alias("word")).join(small_side(vocabulary), "word").groupBy(
+    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).join(small_side(vocabulary), "word").groupBy(
         "word").agg(F.count(F.lit(1)).alias("uses"))
     placed = windows.select("window", "item_ids", F.posexplode("window").alias("before", "word"))
     rare = placed.join(counts, "word").groupBy("window").agg(
@@ -60,21 +60,32 @@ def window_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDO
 
     `at` is the zero-based number of the window's first word in the document.
     """
-    docs_words = docs.select("doc_id", words(F.col("text")).alias("words"))
+    docs_words = docs.where("doc_id is not null").select(
+        "doc_id", F.monotonically_increasing_id().alias("row"), words(F.col("text")).alias("words"))
     windows = stored(item_windows(benchmark, window_words), "benchmark-windows")
-    rare = stored(_rarest_words(docs_words, windows), "benchmark-words")
+    rare = stored(_rarest_words(docs, windows), "benchmark-words")
 
-    places = docs_words.select("doc_id", F.size("words").alias("n_words"), F.posexplode("words").alias("place", "word"))
-    fits = (F.col("place") >= F.col("before")) & (F.col("place") + F.col("after") <= F.col("n_words"))
-    candidates = places.join(small_side(rare), "word").where(fits).select(
-        "doc_id", F.struct((F.col("place") - F.col("before")).alias("at"), "window", "item_ids").alias("candidate"))
-    by_doc = stored(candidates.groupBy("doc_id").agg(F.collect_set("candidate").alias("candidates")), "candidates")
+    def placed(*columns: str) -> DataFrame:
+        return docs_words.select("doc_id", *columns, F.size("words").alias("n_words"),
+                                 F.posexplode("words").alias("place", "word"))
+
+    at = F.col("place") - F.col("before")
+    fits = (at >= 0) & (F.col("place") + F.col("after") <= F.col("n_words"))
 
-    def same(found: Column) -> Column:
-        return F.slice("words", found["at"] + 1, F.size(found["window"])) == found["window"]
+    def same(at: Column, window: Column) -> Column:
+        return F.slice("words", at + 1, F.size(window)) == window
 
+    if is_small(rare):
+        # No word leaves its document, so each window is compared where it is found.  `row` tells rows with one id apart.
+        found = placed("row", "words").join(F.broadcast(rare), "word").where(fits).where(same(at, F.col("window")))
+        return found.groupBy("doc_id", "row").agg(F.collect_list(F.struct(
+            at.alias("at"), F.size("window").alias("size"), "item_ids")).alias("hits")).drop("row")
+
+    candidates = placed().join(rare, "word").where(fits).select(
+        "doc_id", F.struct(at.alias("at"), "window", "item_ids").alias("candidate"))
+    by_doc = stored(candidates.groupBy("doc_id").agg(F.collect_set("candidate").alias("candidates")), "candidates")
     checked = docs_words.join(small_side(by_doc), "doc_id").select("doc_id", F.transform(
-        F.filter("candidates", same), lambda found: F.struct(
+        F.filter("candidates", lambda found: same(found["at"], found["window"])), lambda found: F.struct(
             found["at"].alias("at"), F.size(found["window"]).alias("size"), found["item_ids"].alias("item_ids"))
     ).alias("hits"))
     return checked.where(F.size("hits") > 0)
